@@ -8,12 +8,15 @@ DataFrame.
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablecheck.operators import quality, reconcile, sketches
 from tablecheck.operators.compare import Comparison, sample_cells
 from tablecheck.operators.setops import bag_difference
+from tablecheck.plans.suite import SuiteSpec, run_suite
 from tablecheck.plans.tables import table
 from tablecheck.sources.files import overwrite_parquet
 
@@ -331,3 +334,39 @@ UNION ALL SELECT employee_id, 'department', department FROM employee_target WHER
 UNION ALL SELECT employee_id, 'salary', CAST(salary AS VARCHAR) FROM employee_target WHERE salary IS NULL
 UNION ALL SELECT employee_id, 'hire_date', CAST(hire_date AS VARCHAR) FROM employee_target WHERE hire_date IS NULL
 """
+
+
+# ---------------------------------------------------------------------------
+# Suites and the results table
+# ---------------------------------------------------------------------------
+
+RUN_ID = "run-0001"
+RUN_TS = datetime.datetime(2026, 4, 23, 8, 0, 0)
+SUITE = SuiteSpec(
+    name="employee",
+    keys=KEY,
+    uniqueness_columns=["employee_id", "salary"],
+    null_columns=["employee_id", "salary"],
+    compare_columns=VALUES,
+)
+
+
+def run_reconciliation_suite(spark: SparkSession, tables_dir: str, run_id: str = RUN_ID, run_ts=RUN_TS,
+                             results_path: str | None = None) -> DataFrame:
+    """Run every check over the employee pair and store one verdict row per check and column."""
+    from tablecheck.session import scratch_path
+
+    source, target = employee_pair(spark, tables_dir)
+    stored = run_suite(source, target, SUITE, results_path or scratch_path(spark, "results"), run_id, run_ts)
+    return stored.select("run_id", "suite", "check_name", "column_name", "status", "failed_count", "source_count", "target_count")
+
+
+def write_results(spark: SparkSession, tables_dir: str, run_id: str = RUN_ID, run_ts=RUN_TS,
+                  results_path: str | None = None) -> DataFrame:
+    """Store the duplicates and nulls checks of the target as a run of the results table."""
+    from tablecheck.session import scratch_path
+
+    source, target = employee_pair(spark, tables_dir)
+    spec = SuiteSpec(name="employee", keys=KEY, null_columns=["employee_id", "salary"], checks=("duplicates", "nulls"))
+    stored = run_suite(source, target, spec, results_path or scratch_path(spark, "results"), run_id, run_ts)
+    return stored.select("run_id", "run_ts", "suite", "check_name", "column_name", "status", "failed_count", "sample")
