@@ -16,7 +16,7 @@ AVRO_FORMAT = "org.apache.spark.sql.avro.AvroFileFormat"
 
 # Marker that no CSV field holds, used as the null token on read so that only
 # truly empty, unquoted fields become NULL while a quoted "" stays empty text.
-_NO_NULL_TOKEN = "\u0000\u0001null\u0001\u0000"
+NO_NULL_TOKEN = "\u0000\u0001null\u0001\u0000"
 
 
 def _norm(path: str) -> str:
@@ -83,7 +83,7 @@ def read_csv(
     is empty text.  Each file's first line is its header when ``header`` is set.
     """
     reader = (spark.read.option("header", header).option("sep", sep)
-              .option("mode", "PERMISSIVE").option("nullValue", _NO_NULL_TOKEN)
+              .option("mode", "PERMISSIVE").option("nullValue", NO_NULL_TOKEN)
               .option("recursiveFileLookup", recursive))
     if schema is not None:
         reader = reader.schema(schema)
