@@ -90,10 +90,14 @@ def read_query(spark: SparkSession, profile: ConnectionProfile, sql: str, fetch_
     return _reader(spark, profile, fetch_size).option("query", sql).load()
 
 
-def _reads_table(df: DataFrame, profile: ConnectionProfile, table: str) -> bool:
-    plan = df._jdf.queryExecution().analyzed().toString()
-    marker = f"JDBCRelation({table})"
-    return marker.lower() in plan.lower() and profile.url.split(";")[0] in str(df._jdf.queryExecution().toString())
+def _reads_table(df: DataFrame, table: str) -> bool:
+    """True when the plan of ``df`` reads a JDBC relation named ``table``.
+
+    Only the table name is visible in the plan, so a same-named table of
+    another database also counts; refusing then is the safe side.
+    """
+    plan = df._jdf.queryExecution().analyzed().toString().lower()
+    return f"jdbcrelation({table.lower()})" in plan
 
 
 def write_table(df: DataFrame, profile: ConnectionProfile, table: str, mode: str = "append", batch_size: int = 10000) -> None:
@@ -102,7 +106,7 @@ def write_table(df: DataFrame, profile: ConnectionProfile, table: str, mode: str
     Overwriting a table from a lazy read of that same table would drop it
     before reading it, so it is refused and the table stays unchanged.
     """
-    if mode == "overwrite" and _reads_table(df, profile, table):
+    if mode == "overwrite" and _reads_table(df, table):
         raise ValueError(f"refusing to overwrite table {table}: the written data reads from it")
     (df.write.format("jdbc").options(**profile.options()).option("dbtable", table)
        .option("batchsize", str(batch_size)).mode(mode).save())
