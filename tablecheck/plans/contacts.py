@@ -175,3 +175,71 @@ SHARED_EMAILS_SQL = LATEST_VERSION_SQL.replace("SELECT * EXCLUDE (rn) FROM r WHE
 , latest AS (SELECT * EXCLUDE (rn) FROM r WHERE rn = 1)
 SELECT trim(Email, ' ') AS value, count(*)::BIGINT AS occurrences FROM latest GROUP BY 1 HAVING count(*) > 1
 """)
+
+_TEXT = "CAST({c} AS VARCHAR)"
+_TS_TEXT = ("CASE WHEN microsecond({c}) % 1000000 = 0 THEN strftime({c}, '%Y-%m-%d %H:%M:%S') "
+            "ELSE rtrim(strftime({c}, '%Y-%m-%d %H:%M:%S.%f'), '0') END")
+_NULL_LIKE = "({c} IS NULL OR trim({c}, ' ') = '' OR upper({c}) IN ('NULL', 'NONE') OR lower(trim({c}, ' ')) = 'nan')"
+
+
+def _profile_sql() -> str:
+    text_columns = {"zipcode", "zipcode_prev", "Phone", "birthmonth", "batch_id", "start_date", "update_date"}
+    parts = []
+    for c in RAW_COLUMNS:
+        if c in ("start_date", "update_date"):
+            shown = _TS_TEXT.format(c=c)
+        elif c in text_columns:
+            shown = _TEXT.format(c=c)
+        else:
+            shown = c
+        null_like = f"{c} IS NULL" if c in text_columns else _NULL_LIKE.format(c=c)
+        parts.append(
+            f"SELECT '{c}' AS column_name, count(*)::BIGINT AS row_count, count_if({c} IS NULL)::BIGINT AS null_count, "
+            f"count_if({null_like})::BIGINT AS null_like_count, count(DISTINCT {c})::BIGINT AS distinct_count, "
+            f"max(length({shown}))::INTEGER AS max_length FROM contact_raw")
+    return "\nUNION ALL\n".join(parts)
+
+
+# Profile of every raw column: text forms are plain digits for numbers and
+# 'yyyy-MM-dd HH:mm:ss[.fraction]' for stamps.
+PROFILE_SQL = _profile_sql()
+
+BRONZE_AT_SQL_TEXT = "TIMESTAMPTZ '2026-04-23 06:00:00+00'"
+
+PROMOTED_BRONZE_SQL = f"""
+SELECT * EXCLUDE (start_date, update_date), {BRONZE_AT_SQL_TEXT} AS start_date, {BRONZE_AT_SQL_TEXT} AS update_date
+FROM contact_raw WHERE batch_id = {DEFAULT_BATCH}
+"""
+
+PROMOTED_SILVER_SQL = PROMOTED_BRONZE_SQL.replace("06:00:00", "07:00:00")
+
+UPSERTED_SILVER_SQL = LATEST_VERSION_SQL.replace(
+    "WITH k AS (SELECT * FROM contact_raw WHERE Identifier IS NOT NULL AND Identifier <> '000000000'),",
+    f"""WITH firsts AS (SELECT batch_id, min(start_date) AS first_start FROM contact_raw GROUP BY batch_id),
+chosen AS (SELECT batch_id FROM firsts WHERE first_start <= (SELECT first_start FROM firsts WHERE batch_id = {DEFAULT_BATCH})),
+k AS (SELECT * FROM contact_raw WHERE Identifier IS NOT NULL AND Identifier <> '000000000'
+      AND batch_id IN (SELECT batch_id FROM chosen)),""")
+
+GATE_VERDICTS_SQL = f"""
+WITH b AS (SELECT * FROM contact_raw WHERE batch_id = {DEFAULT_BATCH}),
+v AS (
+  SELECT 'nulls' AS check_name, count_if({_NULL_LIKE.format(c="Identifier")})::BIGINT AS failed_count FROM b
+  UNION ALL
+  SELECT 'duplicates', (SELECT count(*) FROM (SELECT * FROM b GROUP BY ALL HAVING count(*) > 1))::BIGINT)
+SELECT check_name, failed_count, CASE WHEN failed_count = 0 THEN 'PASS' ELSE 'FAIL' END AS status FROM v
+"""
+
+FANOUT_OUTCOMES_SQL = f"""
+SELECT sink, (SELECT count(*) FROM contact_raw WHERE batch_id = {DEFAULT_BATCH})::BIGINT AS rows_written, 'OK' AS status
+FROM (VALUES ('files'), ('database')) v(sink)
+"""
+
+PROMOTED_BATCH_RECONCILIATION_SQL = """
+SELECT check_name, column_name, 'PASS' AS status, 0::BIGINT AS failed_count FROM (VALUES
+  ('count', NULL), ('only_in_source', NULL), ('only_in_target', NULL), ('compare', NULL),
+  ('compare', 'Surname'), ('compare', 'given_name'), ('compare', 'middle_initial'), ('compare', 'suffix'),
+  ('compare', 'Primary_street_number'), ('compare', 'primary_street_name'), ('compare', 'city'), ('compare', 'state'),
+  ('compare', 'zipcode'), ('compare', 'Primary_street_number_prev'), ('compare', 'primary_street_name_prev'),
+  ('compare', 'city_prev'), ('compare', 'state_prev'), ('compare', 'zipcode_prev'), ('compare', 'Email'),
+  ('compare', 'Phone'), ('compare', 'birthmonth'), ('compare', 'batch_id')) v(check_name, column_name)
+"""

@@ -370,3 +370,9 @@ def write_results(spark: SparkSession, tables_dir: str, run_id: str = RUN_ID, ru
     spec = SuiteSpec(name="employee", keys=KEY, null_columns=["employee_id", "salary"], checks=("duplicates", "nulls"))
     stored = run_suite(source, target, spec, results_path or scratch_path(spark, "results"), run_id, run_ts)
     return stored.select("run_id", "run_ts", "suite", "check_name", "column_name", "status", "failed_count", "sample")
+
+TRIMMED_SOURCE_CELL_FAILURE_COUNTS_SQL = CELL_FAILURE_COUNTS_SQL.replace(
+    "employee_source",
+    "(SELECT employee_id, trim(first_name, ' ') AS first_name, trim(last_name, ' ') AS last_name, "
+    "department, salary, hire_date FROM employee_source)",
+)

@@ -30,3 +30,33 @@ def stream_new_contacts(spark: SparkSession, tables_dir: str) -> DataFrame:
     known = table(spark, tables_dir, "contact_raw")
     result = new_identifiers(line_stream(spark, _lines_glob(tables_dir)), known)
     return run_to_table(result, out, f"{out}_checkpoint")
+
+
+_DATA_LINES_CTE = """
+WITH d AS (
+  SELECT strptime(regexp_extract(file_name, '(\\d{8})', 1), '%Y%m%d')::DATE AS landing_day, line,
+         regexp_extract(line, '^("[^"]*(?:""[^"]*)*"|[^,]*)', 1) AS raw
+  FROM contact_csv_line WHERE line_no <> 1 AND line <> ''),
+e AS (
+  SELECT landing_day,
+         CASE WHEN length(raw) >= 2 AND starts_with(raw, '"') AND ends_with(raw, '"')
+              THEN replace(substr(raw, 2, length(raw) - 2), '""', '"') ELSE raw END AS ident,
+         length(regexp_replace(line, '"[^"]*(?:""[^"]*)*"', '', 'g'))
+           - length(replace(regexp_replace(line, '"[^"]*(?:""[^"]*)*"', '', 'g'), ',', '')) + 1 AS fields
+  FROM d)
+"""
+
+LANDING_QUALITY_COUNTS_SQL = _DATA_LINES_CTE + """
+SELECT landing_day, count(*)::BIGINT AS data_lines, count_if(fields <> 18)::BIGINT AS malformed_lines,
+       count_if(ident IS NULL OR trim(ident, ' ') = '' OR upper(ident) IN ('NULL', 'NONE')
+                OR lower(trim(ident, ' ')) = 'nan')::BIGINT AS null_identifier,
+       count_if(ident = '000000000')::BIGINT AS placeholder_rows
+FROM e GROUP BY landing_day
+"""
+
+NEW_IDENTIFIERS_SQL = _DATA_LINES_CTE + """
+SELECT ident AS Identifier, min(landing_day) AS first_day, count(*)::BIGINT AS lines
+FROM e WHERE ident <> '' AND ident <> '000000000'
+  AND ident NOT IN (SELECT Identifier FROM contact_raw WHERE Identifier IS NOT NULL)
+GROUP BY ident
+"""
