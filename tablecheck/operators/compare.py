@@ -30,6 +30,7 @@ from tablecheck.functions.align import common_type, fresh_name, resolve_columns
 from tablecheck.functions.text import as_text, comparable_text
 from tablecheck.operators.ranking import rank_within_groups
 from tablecheck.operators.setops import expand_copies, signed_counts
+from tablecheck.session import checkpoint_root
 
 PASS, FAIL = "PASS", "FAIL"
 
@@ -89,11 +90,22 @@ class Comparison:
         taken = self.keys + self.values
         self._w = fresh_name(taken, "weight")
         self._k = fresh_name(taken, "key")
+        self._diff: DataFrame | None = None
 
     # -- whole-row difference -------------------------------------------------
     def row_difference(self) -> DataFrame:
-        """Distinct rows whose copies differ, with ``weight`` = source - target copies."""
-        return signed_counts(self.source, self.target, self.keys + self.values, self._w)
+        """Distinct rows whose copies differ, with ``weight`` = source - target copies.
+
+        Computed once per comparison and checkpointed to the session's
+        checkpoint directory: every result (verdict, pairing, cells, strict
+        gate) reads the stored difference instead of re-aggregating both
+        tables, and the stored copy survives the loss of executors.
+        """
+        if self._diff is None:
+            checkpoint_root(self.source.sparkSession)
+            diff = signed_counts(self.source, self.target, self.keys + self.values, self._w)
+            self._diff = diff.checkpoint(eager=True)
+        return self._diff
 
     def difference_size(self) -> DataFrame:
         """One row, one column ``failed_count``: rows left after common copies cancel."""
@@ -200,52 +212,41 @@ class Comparison:
         )
 
     def strict_counts(self) -> DataFrame:
-        """Per-column strict failure counts plus the verdict row."""
-        side = fresh_name(self.keys + self.values, "side")
-        src = self.source.where(~self._key_is_null())
-        tgt = self.target.where(~self._key_is_null())
-        null_keys = self.source.where(self._key_is_null()).select(F.lit(1).alias("x")).unionByName(
-            self.target.where(self._key_is_null()).select(F.lit(1).alias("x"))
-        ).agg(F.count(F.lit(1)).cast("decimal(38,0)").alias("v")).select(
-            F.lit(None).cast("string").alias("column_name"), F.lit("lone").alias("part"), "v")
-
-        keys_only = src.select(F.struct(*[F.col(f"`{k}`") for k in self.keys]).alias(self._k), F.lit("s").alias(side)).unionByName(
-            tgt.select(F.struct(*[F.col(f"`{k}`") for k in self.keys]).alias(self._k), F.lit("t").alias(side)))
-        per_key = keys_only.groupBy(self._k).agg(
-            F.count_if(F.col(side) == "s").cast("decimal(38,0)").alias("m"),
-            F.count_if(F.col(side) == "t").cast("decimal(38,0)").alias("n"),
-        )
-        lone = per_key.agg(F.coalesce(F.sum(F.when((F.col("m") == 0) | (F.col("n") == 0), F.col("m") + F.col("n"))), F.lit(0)).cast("decimal(38,0)").alias("v"))
-        pairs = per_key.agg(F.coalesce(F.sum(F.when((F.col("m") > 0) & (F.col("n") > 0), F.col("m") * F.col("n"))), F.lit(0)).cast("decimal(38,0)").alias("v"))
+        """Per-column strict failure counts plus the verdict row.
 
-        cells = self._long_values(src, "s", side).unionByName(self._long_values(tgt, "t", side)).where(F.col("value").isNotNull())
-        equal = cells.groupBy(self._k, "column_name", "value").agg(
+        One pass over each table: cells are unpivoted to (key, column, value)
+        and tallied per side; per (key, column) the m source and n target rows
+        give m x n pairs, of which those with equal non-NULL values pass.  A key
+        with a NULL part, or present on one side only, leaves m + n lone rows.
+        """
+        side = fresh_name(self.keys + self.values, "side")
+        cells = self._long_values(self.source, "s", side).unionByName(self._long_values(self.target, "t", side))
+        tallies = cells.groupBy(self._k, "column_name", "value").agg(
             F.count_if(F.col(side) == "s").cast("decimal(38,0)").alias("ms"),
             F.count_if(F.col(side) == "t").cast("decimal(38,0)").alias("nt"),
-        ).groupBy("column_name").agg(F.sum(F.col("ms") * F.col("nt")).cast("decimal(38,0)").alias("v"))
-
-        parts = (
-            null_keys
-            .unionByName(lone.select(F.lit(None).cast("string").alias("column_name"), F.lit("lone").alias("part"), "v"))
-            .unionByName(pairs.select(F.lit(None).cast("string").alias("column_name"), F.lit("pairs").alias("part"), "v"))
-            .unionByName(equal.select("column_name", F.lit("equal").alias("part"), "v"))
-            .unionByName(self.difference_size().select(
-                F.lit(None).cast("string").alias("column_name"), F.lit("diff").alias("part"),
-                F.col("failed_count").cast("decimal(38,0)").alias("v")))
         )
+        per_key = tallies.groupBy(self._k, "column_name").agg(
+            F.sum("ms").alias("m"), F.sum("nt").alias("n"),
+            F.coalesce(F.sum(F.when(F.col("value").isNotNull(), F.col("ms") * F.col("nt"))), F.lit(0)).alias("equal"),
+        )
+        key_has_null = F.lit(False)
+        for k in self.keys:
+            key_has_null = key_has_null | F.col(self._k).getField(k).isNull()
+        paired = (~key_has_null) & (F.col("m") > 0) & (F.col("n") > 0)
+        failing = F.when(paired, F.col("m") * F.col("n") - F.col("equal")).otherwise(F.col("m") + F.col("n"))
+        per_column = per_key.groupBy("column_name").agg(F.sum(failing).cast("decimal(38,0)").alias("raw"))
+
+        diff = self.difference_size()
+        parts = per_column.select("column_name", "raw").unionByName(
+            diff.select(F.lit(None).cast("string").alias("column_name"), F.col("failed_count").cast("decimal(38,0)").alias("raw")))
+        differs = F.coalesce(F.max(F.when(F.col("column_name").isNull(), F.col("raw"))), F.lit(0)) > 0
 
-        def part(name: str, column: str | None = None) -> Column:
-            cond = F.col("part") == name
-            if column is not None:
-                cond = cond & (F.col("column_name") == column)
-            return F.coalesce(F.sum(F.when(cond, F.col("v"))), F.lit(0))
+        def raw_of(column: str) -> Column:
+            return F.coalesce(F.sum(F.when(F.col("column_name") == column, F.col("raw"))), F.lit(0))
 
-        diff = part("diff")
-        base = part("lone") + part("pairs")
         wide = parts.agg(
-            diff.cast("long").alias("verdict"),
-            *[F.when(diff > 0, base - part("equal", v)).otherwise(F.lit(0)).cast("long").alias(f"c{i}")
-              for i, v in enumerate(self.values)],
+            F.coalesce(F.max(F.when(F.col("column_name").isNull(), F.col("raw"))), F.lit(0)).cast("long").alias("verdict"),
+            *[F.when(differs, raw_of(v)).otherwise(F.lit(0)).cast("long").alias(f"c{i}") for i, v in enumerate(self.values)],
         )
         rows = _long_rows(wide, [(None, "verdict")] + [(v, f"c{i}") for i, v in enumerate(self.values)])
         return rows.select("column_name", "failed_count", status_of(F.col("failed_count")).alias("status"))
@@ -254,49 +255,55 @@ class Comparison:
         """Failing cells of strict mode: keys, column_name, source_value, target_value.
 
         One row per failing (source row, target row) pair of a key and per lone
-        row.  Pairs are formed from per-value tallies of each key, so the join
-        sees distinct values, and repeated values become copies at the end.
+        row.  Both tables are read once into per-(key, column, value) tallies
+        (checkpointed, as every branch below reads them); pairs are formed
+        between distinct values of a key, with inner joins that adaptive
+        execution can split when a key is hot, and repeated values become
+        copies only at the end.  Nothing is output when the tables are equal
+        as bags.
         """
         side = fresh_name(self.keys + self.values, "side")
-        key_struct = F.struct(*[F.col(f"`{k}`") for k in self.keys])
-        src_ok = self.source.where(~self._key_is_null())
-        tgt_ok = self.target.where(~self._key_is_null())
-        src_keys = src_ok.select(key_struct.alias(self._k)).distinct()
-        tgt_keys = tgt_ok.select(key_struct.alias(self._k)).distinct()
-
-        def lone(df: DataFrame, partner_keys: DataFrame, tag: str) -> DataFrame:
-            nulls = df.where(self._key_is_null()).withColumn(self._k, key_struct)
-            unmatched = df.where(~self._key_is_null()).withColumn(self._k, key_struct).join(partner_keys, on=self._k, how="left_anti")
-            rows = nulls.unionByName(unmatched)
-            entries = F.array(*[
-                F.struct(F.lit(v).alias("column_name"), as_text(F.col(f"`{v}`"), self._types[v]).alias("value"))
-                for v in self.values
-            ])
-            exploded = rows.select(*[F.col(f"`{k}`") for k in self.keys], F.inline(entries))
-            mine, other = ("source_value", "target_value") if tag == "s" else ("target_value", "source_value")
-            return exploded.select(*[F.col(f"`{k}`") for k in self.keys], "column_name",
-                                   F.col("value").alias(mine), F.lit(None).cast("string").alias(other))
-
-        def tallies(df: DataFrame, tag: str) -> DataFrame:
-            entries = F.array(*[
-                F.struct(
-                    F.lit(v).alias("column_name"),
-                    comparable_text(F.col(f"`{v}`"), self._types[v]).alias("cmp"),
-                    as_text(F.col(f"`{v}`"), self._types[v]).alias("shown"),
-                )
-                for v in self.values
-            ])
-            long = df.select(key_struct.alias(self._k), F.inline(entries))
-            return long.groupBy(self._k, "column_name", "cmp", "shown").agg(F.count(F.lit(1)).alias(f"n_{tag}")).select(
-                self._k, "column_name", F.col("cmp").alias(f"cmp_{tag}"), F.col("shown").alias(f"shown_{tag}"), f"n_{tag}")
-
-        joined = tallies(src_ok, "s").join(tallies(tgt_ok, "t"), on=[self._k, "column_name"], how="inner")
-        failing = joined.where(~(F.col("cmp_s").isNotNull() & F.col("cmp_t").isNotNull() & (F.col("cmp_s") == F.col("cmp_t"))))
-        failing = failing.withColumn("copies", F.col("n_s") * F.col("n_t"))
-        pair_rows = expand_copies(failing, "copies").select(
-            *[F.col(self._k).getField(k).alias(k) for k in self.keys], "column_name",
-            F.col("shown_s").alias("source_value"), F.col("shown_t").alias("target_value"))
-        result = pair_rows.unionByName(lone(self.source, tgt_keys, "s")).unionByName(lone(self.target, src_keys, "t"))
+        entries = F.array(*[
+            F.struct(
+                F.lit(v).alias("column_name"),
+                comparable_text(F.col(f"`{v}`"), self._types[v]).alias("cmp"),
+                as_text(F.col(f"`{v}`"), self._types[v]).alias("shown"),
+            )
+            for v in self.values
+        ])
+        key_struct = F.struct(*[F.col(f"`{k}`") for k in self.keys]).alias(self._k)
+        cells = self.source.select(key_struct, F.lit("s").alias(side), F.inline(entries)).unionByName(
+            self.target.select(key_struct, F.lit("t").alias(side), F.inline(entries)))
+        checkpoint_root(self.source.sparkSession)
+        tallies = cells.groupBy(self._k, "column_name", "cmp", "shown").agg(
+            F.count_if(F.col(side) == "s").alias("ms"), F.count_if(F.col(side) == "t").alias("nt"),
+        ).checkpoint(eager=True)
+
+        key_has_null = F.lit(False)
+        for k in self.keys:
+            key_has_null = key_has_null | F.col(self._k).getField(k).isNull()
+        presence = tallies.groupBy(self._k, "column_name").agg(
+            ((F.sum("ms") > 0) & (F.sum("nt") > 0)).alias("both"))
+        marked = tallies.join(presence, on=[self._k, "column_name"], how="inner").withColumn(
+            "paired", F.col("both") & ~key_has_null)
+
+        lone_s = marked.where(~F.col("paired") & (F.col("ms") > 0)).select(
+            self._k, "column_name", F.col("shown").alias("source_value"), F.lit(None).cast("string").alias("target_value"),
+            F.col("ms").alias("copies"))
+        lone_t = marked.where(~F.col("paired") & (F.col("nt") > 0)).select(
+            self._k, "column_name", F.lit(None).cast("string").alias("source_value"), F.col("shown").alias("target_value"),
+            F.col("nt").alias("copies"))
+        s_side = marked.where(F.col("paired") & (F.col("ms") > 0)).select(
+            self._k, "column_name", F.col("cmp").alias("cmp_s"), F.col("shown").alias("source_value"), "ms")
+        t_side = marked.where(F.col("paired") & (F.col("nt") > 0)).select(
+            self._k, "column_name", F.col("cmp").alias("cmp_t"), F.col("shown").alias("target_value"), "nt")
+        pairs = s_side.join(t_side, on=[self._k, "column_name"], how="inner").where(
+            ~(F.col("cmp_s").isNotNull() & F.col("cmp_t").isNotNull() & (F.col("cmp_s") == F.col("cmp_t"))))
+        pairs = pairs.select(self._k, "column_name", "source_value", "target_value",
+                             (F.col("ms") * F.col("nt")).alias("copies"))
+        counted = pairs.unionByName(lone_s).unionByName(lone_t)
+        result = expand_copies(counted, "copies").select(
+            *[F.col(self._k).getField(k).alias(k) for k in self.keys], "column_name", "source_value", "target_value")
         return self._gate(result)
 
     # -- explanations ---------------------------------------------------------
