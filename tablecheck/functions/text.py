@@ -11,13 +11,16 @@ def as_text(col: Column, dtype: T.DataType) -> Column:
     """Render a value as text the way reports show it.
 
     Decimals keep their scale (``510.00``), dates are ``yyyy-MM-dd``, timestamps
-    are ``yyyy-MM-dd HH:mm:ss[.fraction]`` in the session time zone, integers are
+    are ``yyyy-MM-dd HH:mm:ss[.fraction]`` in UTC, integers are
     plain digits.  NULL stays NULL.  Complex values become JSON text.
     """
     if isinstance(dtype, (T.StringType, T.VarcharType, T.CharType)):
         return col
     if isinstance(dtype, (T.StructType, T.ArrayType, T.MapType)):
         return F.to_json(col)
+    if isinstance(dtype, T.TimestampType):
+        # Render the instant in UTC whatever the session time zone is.
+        return F.to_utc_timestamp(col, F.current_timezone()).cast("string")
     return col.cast("string")
 
 

@@ -21,9 +21,9 @@ from tablecheck.plans.suite import SuiteSpec, run_checks, store_results
 from tablecheck.session import local_path, scratch_path
 from tablecheck.sources.jdbc import ConnectionProfile, embedded_derby_profile
 
-BRONZE_AT = dt.datetime(2026, 4, 23, 6, 0, 0)
-SILVER_AT = dt.datetime(2026, 4, 23, 7, 0, 0)
-FANOUT_AT = dt.datetime(2026, 4, 23, 5, 0, 0)
+BRONZE_AT = dt.datetime(2026, 4, 23, 6, 0, 0, tzinfo=dt.timezone.utc)
+SILVER_AT = dt.datetime(2026, 4, 23, 7, 0, 0, tzinfo=dt.timezone.utc)
+FANOUT_AT = dt.datetime(2026, 4, 23, 5, 0, 0, tzinfo=dt.timezone.utc)
 
 
 def _database(spark: SparkSession, profile: ConnectionProfile | None) -> ConnectionProfile:

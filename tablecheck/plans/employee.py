@@ -341,7 +341,7 @@ UNION ALL SELECT employee_id, 'hire_date', CAST(hire_date AS VARCHAR) FROM emplo
 # ---------------------------------------------------------------------------
 
 RUN_ID = "run-0001"
-RUN_TS = datetime.datetime(2026, 4, 23, 8, 0, 0)
+RUN_TS = datetime.datetime(2026, 4, 23, 8, 0, 0, tzinfo=datetime.timezone.utc)
 SUITE = SuiteSpec(
     name="employee",
     keys=KEY,
