@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tablecheck.operators import quality
 from tablecheck.operators.compare import status_of
-from tablecheck.operators.history import stamp_batch
+from tablecheck.operators.history import latest_versions, stamp_batch
 from tablecheck.plans.contacts import DEFAULT_BATCH, PLACEHOLDER_ID, RAW_COLUMNS, raw
 from tablecheck.plans.layers import FileSink, JdbcSink, fan_out, merge_latest, promote, read_sink
 from tablecheck.plans.suite import SuiteSpec, run_checks, store_results
@@ -120,3 +120,30 @@ def upsert_contacts_silver(spark: SparkSession, tables_dir: str, cutoff_batch: i
     batch_ids = sorted(r[0] for r in chosen.collect())
     base = silver_path or scratch_path(spark, "silver-upsert")
     return merge_latest(spark, contacts, base, log_path or f"{base}_log", "Identifier", batch_ids, [PLACEHOLDER_ID])
+
+
+def reconcile_upsert_against_rebuild(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Check the incrementally merged silver table against a full rebuild from raw.
+
+    Silver is merged up to the most recently loaded batch; the rebuild takes
+    the latest version of every contact straight from raw.  Both must hold the
+    same rows: the count, key and null-safe compare verdicts (key Identifier,
+    one compare row per other column) are all zero when the merge is right.
+    """
+    contacts = raw(spark, tables_dir).select(*RAW_COLUMNS)
+    last = batches_in_load_order(contacts).orderBy(F.col("first_start").desc(), F.col("batch_id").desc()).first()
+    if last is None:
+        merged = latest_versions(contacts, "Identifier", [PLACEHOLDER_ID])
+    else:
+        merged = upsert_contacts_silver(spark, tables_dir, cutoff_batch=last["batch_id"])
+    rebuilt = latest_versions(contacts, "Identifier", [PLACEHOLDER_ID])
+    spec = SuiteSpec("upsert_vs_rebuild", ["Identifier"], checks=("count", "only_in_source", "only_in_target", "compare"))
+    summary, _ = run_checks(rebuilt, merged.select(*RAW_COLUMNS), spec)
+    return summary.select("check_name", "column_name", "status", "failed_count")
+
+
+# All checks pass with zero failures when the merged silver equals the rebuild.
+UPSERT_MATCHES_REBUILD_SQL = "SELECT * FROM (VALUES " + ", ".join(
+    [f"('{c}', NULL, 'PASS', 0::BIGINT)" for c in ("count", "only_in_source", "only_in_target", "compare")]
+    + [f"('compare', '{c}', 'PASS', 0::BIGINT)" for c in RAW_COLUMNS if c != "Identifier"]
+) + ") v(check_name, column_name, status, failed_count)"
