@@ -130,19 +130,19 @@ class Comparison:
         ranked = rank_within_groups(tagged, [side, self._k], [F.col(f"`{v}`") for v in self.values], count, start)
         copies = expand_copies(ranked, count, copy).withColumn(rank, F.col(start) + F.col(copy))
 
-        def one_side(tag: str) -> DataFrame:
-            return copies.where(F.col(side) == tag).select(
-                self._k, rank, F.lit(True).alias(f"{tag}_here"),
-                *[F.col(f"`{v}`").alias(f"{tag}_{i}") for i, v in enumerate(self.values)],
-            )
+        # A (key, rank) holds at most one source and one target copy, so one
+        # aggregation pairs them: no self-join, and the ranking runs once.
+        def side_values(tag: str) -> Column:
+            values = F.struct(*[F.col(f"`{v}`").alias(f"v{i}") for i, v in enumerate(self.values)])
+            return F.max(F.when(F.col(side) == tag, values)).alias(tag)
 
-        joined = one_side("s").join(one_side("t"), on=[self._k, rank], how="full")
+        joined = copies.groupBy(self._k, rank).agg(side_values("s"), side_values("t"))
         return joined.select(
             F.col(self._k).alias("key"),
-            F.coalesce(F.col("s_here"), F.lit(False)).alias("s_here"),
-            F.coalesce(F.col("t_here"), F.lit(False)).alias("t_here"),
-            *[F.col(f"s_{i}") for i in range(len(self.values))],
-            *[F.col(f"t_{i}") for i in range(len(self.values))],
+            F.col("s").isNotNull().alias("s_here"),
+            F.col("t").isNotNull().alias("t_here"),
+            *[F.col("s").getField(f"v{i}").alias(f"s_{i}") for i in range(len(self.values))],
+            *[F.col("t").getField(f"v{i}").alias(f"t_{i}") for i in range(len(self.values))],
         )
 
     def _differs(self, i: int) -> Column:
