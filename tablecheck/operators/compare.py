@@ -91,6 +91,7 @@ class Comparison:
         self._w = fresh_name(taken, "weight")
         self._k = fresh_name(taken, "key")
         self._diff: DataFrame | None = None
+        self._paired: DataFrame | None = None
 
     # -- whole-row difference -------------------------------------------------
     def row_difference(self) -> DataFrame:
@@ -117,8 +118,11 @@ class Comparison:
         """Full pairing of the leftover rows.
 
         Columns: ``key`` struct, ``s_here``/``t_here`` booleans and ``s_<i>``,
-        ``t_<i>`` for the i-th value column.
+        ``t_<i>`` for the i-th value column.  Built once per comparison, so
+        counts and cells taken in one job share the same pairing stages.
         """
+        if self._paired is not None:
+            return self._paired
         side, count, start, copy, rank = (fresh_name(self.keys + self.values, n) for n in ("side", "count", "start", "copy", "rank"))
         diff = self.row_difference()
         tagged = diff.select(
@@ -137,13 +141,14 @@ class Comparison:
             return F.max(F.when(F.col(side) == tag, values)).alias(tag)
 
         joined = copies.groupBy(self._k, rank).agg(side_values("s"), side_values("t"))
-        return joined.select(
+        self._paired = joined.select(
             F.col(self._k).alias("key"),
             F.col("s").isNotNull().alias("s_here"),
             F.col("t").isNotNull().alias("t_here"),
             *[F.col("s").getField(f"v{i}").alias(f"s_{i}") for i in range(len(self.values))],
             *[F.col("t").getField(f"v{i}").alias(f"t_{i}") for i in range(len(self.values))],
         )
+        return self._paired
 
     def _differs(self, i: int) -> Column:
         both = F.col("s_here") & F.col("t_here")
