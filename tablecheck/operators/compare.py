@@ -192,12 +192,6 @@ class Comparison:
         return both.select("column_name", "failed_count", status_of(F.col("failed_count")).alias("status"))
 
     # -- strict mode ----------------------------------------------------------
-    def _key_is_null(self) -> Column:
-        cond = F.lit(False)
-        for k in self.keys:
-            cond = cond | F.col(f"`{k}`").isNull()
-        return cond
-
     def _gate(self, df: DataFrame) -> DataFrame:
         """Keep ``df``'s rows only when the two tables differ as bags."""
         flag = fresh_name(df.columns, "gate")

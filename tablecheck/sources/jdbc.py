@@ -11,7 +11,6 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 DERBY_DRIVER = "org.apache.derby.jdbc.EmbeddedDriver"
 
@@ -81,7 +80,7 @@ def read_table(
         return reader.load()
     if hi <= lo:
         hi = lo + 1
-    return (reader.option("partitionColumn", f'"{partition_column}"').option("lowerBound", str(lo))
+    return (reader.option("partitionColumn", partition_column).option("lowerBound", str(lo))
             .option("upperBound", str(hi)).option("numPartitions", str(num_partitions)).load())
 
 
@@ -111,6 +110,3 @@ def write_table(df: DataFrame, profile: ConnectionProfile, table: str, mode: str
     (df.write.format("jdbc").options(**profile.options()).option("dbtable", table)
        .option("batchsize", str(batch_size)).mode(mode).save())
 
-
-def count_rows(df: DataFrame) -> int:
-    return df.agg(F.count(F.lit(1))).first()[0]
