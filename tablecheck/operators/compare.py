@@ -82,8 +82,15 @@ class Comparison:
 
     @classmethod
     def of(cls, source: DataFrame, target: DataFrame, keys: Sequence[str], values: Sequence[str] | None = None) -> Comparison:
+        """Align the two sides; without ``values``, columns on one side only are
+        remembered and reported as failing by :meth:`counts`."""
         src, tgt, k, v = align_pair(source, target, keys, values)
-        return cls(src, tgt, k, v)
+        comparison = cls(src, tgt, k, v)
+        if values is None:
+            shared = {c.lower() for c in k + v}
+            comparison.one_sided = [(c, source) for c in source.columns if c.lower() not in shared] + [
+                (c, target) for c in target.columns if c.lower() not in shared]
+        return comparison
 
     def __post_init__(self) -> None:
         self._types = {f.name: f.dataType for f in self.source.schema.fields}
@@ -92,6 +99,7 @@ class Comparison:
         self._k = fresh_name(taken, "key")
         self._diff: DataFrame | None = None
         self._paired: DataFrame | None = None
+        self.one_sided: list[tuple[str, DataFrame]] = []
 
     # -- whole-row difference -------------------------------------------------
     def row_difference(self) -> DataFrame:
@@ -189,6 +197,10 @@ class Comparison:
         per_column = _long_rows(wide, [(v, f"c{i}") for i, v in enumerate(self.values)])
         verdict = self.difference_size().select(F.lit(None).cast("string").alias("column_name"), "failed_count")
         both = verdict.unionByName(per_column)
+        for name, side in self.one_sided:
+            # Every row of the side holding the column has no counterpart cell.
+            rows = side.agg(F.count(F.lit(1)).cast("long").alias("failed_count"))
+            both = both.unionByName(rows.select(F.lit(name).alias("column_name"), "failed_count"))
         return both.select("column_name", "failed_count", status_of(F.col("failed_count")).alias("status"))
 
     # -- strict mode ----------------------------------------------------------

@@ -144,3 +144,10 @@ def test_counts_match_brute_force(spark, source, target):
     assert per_column(cmp.counts()) == null_safe_counts(source, target, 5)
     assert per_column(cmp.strict_counts()) == strict_counts(source, target, 5)
     assert cmp.strict_cells().count() == sum(strict_counts(source, target, 5)[0])
+
+
+def test_one_sided_column_fails_and_shared_columns_still_compare(spark):
+    src = spark.createDataFrame([(1, "a", "extra"), (2, "b", "more")], "k int, v string, z string")
+    tgt = spark.createDataFrame([(1, "a"), (2, "c")], "k int, v string")
+    rows = {r.column_name: (r.failed_count, r.status) for r in Comparison.of(src, tgt, ["k"]).counts().collect()}
+    assert rows == {None: (2, "FAIL"), "v": (1, "FAIL"), "z": (2, "FAIL")}
