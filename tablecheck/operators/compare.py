@@ -14,7 +14,10 @@ Two modes:
   per-key and per-value tallies, never by forming the m x n pairs, and are all
   zero when the two tables are equal bags.
 
-Values of the two sides are cast to one common type per column first.
+Columns match by name ignoring case, and the values of the two sides are cast
+to one common type per column first.  When the compared columns are inferred,
+a column found on one side only is reported as failing in every row of that
+side.
 """
 
 from __future__ import annotations
@@ -190,7 +193,8 @@ class Comparison:
         """Per-column failure counts plus the verdict row (column_name NULL).
 
         Columns: column_name, failed_count, status.  The verdict's count is the
-        number of rows left after common copies cancel.
+        number of rows left after common copies cancel.  Columns on one side
+        only (when inferred) add a row counting every row of that side.
         """
         pairs = self.paired()
         wide = pairs.agg(*[F.count_if(self._differs(i)).cast("long").alias(f"c{i}") for i in range(len(self.values))])
