@@ -6,12 +6,23 @@ derives short, comparable columns from the operator's output.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablecheck.llm import quality_rules
+from tablecheck.llm import packing, quality_rules, quality_trees, toxicity
+from tablecheck.llm.labelled import fold, labelled_sample
 from tablecheck.plans.tables import table
 
+#: Most labelled texts that a classifier learns from.
+TRAINING_TEXTS = 8000
+
+
+def tokenizer_file() -> str:
+    """The byte-level BPE vocabulary in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
 
 def weigh_quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which documents are worth keeping?
@@ -24,3 +35,35 @@ def weigh_quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scored.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         failed.alias("base_failed"), (~failed & (F.col("quality") >= 0.25)).alias("kept"), "quality")
+
+
+def pack_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where does each document go when the corpus is packed into sequences of 1024 tokens?"""
+    packed = packing.pack_documents(table(spark, tables_dir, "documents"), tokenizer_file())
+    return packed.select("doc_id", "piece", "start", "length", F.crc32("token_ids").alias("ids_crc32"),
+                         "sequence_id", "offset")
+
+
+def toxicity_model(docs: DataFrame, labels: DataFrame) -> toxicity.SentenceModel:
+    """The sentence model learnt from the labels outside the held-out fold."""
+    sample = labelled_sample(docs, labels, "toxic", TRAINING_TEXTS)
+    return toxicity.train(sample["text"].tolist(), sample["label"].tolist())
+
+
+def score_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely is each document to be toxic, and which sentences are to blame?"""
+    docs = table(spark, tables_dir, "documents")
+    scored = toxicity.score_toxicity(docs, toxicity_model(docs, table(spark, tables_dir, "labels")))
+    return scored.select(
+        "doc_id", (fold(F.col("doc_id"), 5) == 0).alias("held_out"), F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= 0.5).cast("int").alias("predicted"), "toxic_sentences")
+
+
+def classify_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely is each document to be of good quality, judged by its statistics?"""
+    docs = table(spark, tables_dir, "documents")
+    sample = labelled_sample(docs, table(spark, tables_dir, "labels"), "quality", TRAINING_TEXTS)
+    scored = quality_trees.score_documents(docs, quality_trees.train_on_texts(sample["text"].tolist(), sample["label"].tolist()))
+    return scored.select(
+        "doc_id", (fold(F.col("doc_id"), 5) == 0).alias("held_out"), F.col("quality").alias("score"),
+        (F.col("quality") >= 0.3).cast("int").alias("predicted"))
