@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablecheck.llm import packing, quality_rules, quality_trees, toxicity
+from tablecheck.llm import decontamination, packing, quality_rules, quality_trees, simhash, toxicity
 from tablecheck.llm.labelled import fold, labelled_sample
 from tablecheck.plans.tables import table
 
@@ -67,3 +67,18 @@ def classify_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scored.select(
         "doc_id", (fold(F.col("doc_id"), 5) == 0).alias("held_out"), F.col("quality").alias("score"),
         (F.col("quality") >= 0.3).cast("int").alias("predicted"))
+
+
+def find_benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which documents hold passages of the benchmark, and are they contaminated by them?"""
+    matched = decontamination.match_benchmark(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"))
+    items = F.array_sort(F.array_distinct(F.transform("benchmark_match.matches", lambda m: m["item"].cast("string"))))
+    return matched.select(
+        "doc_id", "benchmark_match.n_words", "benchmark_match.n_hit", F.size(items).cast("long").alias("n_items"),
+        F.sha2(F.array_join(items, ","), 256).alias("items_sha256"), decontamination.contaminated().alias("contaminated"))
+
+
+def group_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which documents are nearly the same text?"""
+    grouped = simhash.near_duplicates(table(spark, tables_dir, "documents"))
+    return grouped.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
