@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablecheck.llm import decontamination, packing, quality_rules, quality_trees, simhash, toxicity
+from tablecheck.llm import decontamination, packing, quality_rules, quality_trees, repeated_text, simhash, toxicity
 from tablecheck.llm.labelled import fold, labelled_sample
 from tablecheck.plans.tables import table
 
@@ -82,3 +82,10 @@ def group_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which documents are nearly the same text?"""
     grouped = simhash.near_duplicates(table(spark, tables_dir, "documents"))
     return grouped.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def remove_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of each document without passages of 200 bytes that occur elsewhere?"""
+    cleaned = repeated_text.remove_repeats(table(spark, tables_dir, "documents"))
+    return cleaned.select("doc_id", "deduplicated.n_bytes", "deduplicated.n_removed", "deduplicated.n_spans",
+                          F.sha2("deduplicated.kept", 256).alias("kept_sha256"))
