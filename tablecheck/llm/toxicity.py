@@ -16,7 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SENTENCE = re.compile(r"[^.!?\n]+")
@@ -107,3 +107,12 @@ def score_toxicity(docs: DataFrame, model: SentenceModel, id_col: str = "doc_id"
     kind = given.schema[0].dataType.simpleString()
     return given.mapInArrow(score, f"`{id_col}` {kind}, toxicity double, "
                                    "toxic_sentences array<struct<start: int, end: int, score: double>>")
+
+
+def toxicity_of(text: Column, model: SentenceModel) -> Column:
+    """The toxicity alone, as a column to filter by."""
+    @F.arrow_udf("double")
+    def score(texts: pa.Array) -> pa.Array:
+        return pa.array([score_text(value or "", model)[0] for value in texts.to_pylist()], pa.float64())
+
+    return score(text.cast("string"))
