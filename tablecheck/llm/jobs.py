@@ -11,7 +11,16 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablecheck.llm import decontamination, packing, quality_rules, quality_trees, repeated_text, simhash, toxicity
+from tablecheck.llm import (
+    decontamination,
+    language_model,
+    packing,
+    quality_rules,
+    quality_trees,
+    repeated_text,
+    simhash,
+    toxicity,
+)
 from tablecheck.llm.labelled import fold, labelled_sample
 from tablecheck.plans.tables import table
 
@@ -89,3 +98,8 @@ def remove_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     cleaned = repeated_text.remove_repeats(table(spark, tables_dir, "documents"))
     return cleaned.select("doc_id", "deduplicated.n_bytes", "deduplicated.n_removed", "deduplicated.n_spans",
                           F.sha2("deduplicated.kept", 256).alias("kept_sha256"))
+
+
+def score_language(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How probable is each document under word counts, and under the self-attention model?"""
+    return language_model.score_texts(table(spark, tables_dir, "documents"), tokenizer_file())

@@ -12,6 +12,14 @@ def fold(key: Column, folds: int) -> Column:
     return F.crc32(key.cast("string").cast("binary")) % folds
 
 
+def sample_texts(docs: DataFrame, most: int, id_col: str = "doc_id", text_col: str = "text", folds: int = 10) -> list[str]:
+    """At most ``most`` texts outside fold 0, chosen by a hash of their keys."""
+    keys = docs.select(F.col(id_col).alias("chosen")).where(fold(F.col("chosen"), folds) != 0)
+    chosen = keys.orderBy(F.xxhash64("chosen"), "chosen").limit(most).distinct()
+    texts = docs.select(F.col(id_col).alias("chosen"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
+    return [row.text for row in texts.join(F.broadcast(chosen), "chosen").orderBy("chosen", "text").select("text").collect()]
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, most: int,
                     id_col: str = "doc_id", text_col: str = "text", folds: int = 5) -> pd.DataFrame:
     """At most ``most`` labelled texts outside fold 0, as columns ``text`` and ``label``.

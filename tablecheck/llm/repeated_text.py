@@ -14,8 +14,9 @@ share is spread over several buckets.  Each bucket is sorted by multikey quickso
 neighbours are compared, across bucket boundaries too:
 
 * both tokens agree: every string of the run is repeated;
-* only the anchors agree: the runs differ somewhere, so each of their strings becomes a
-  suffix of its own and goes through the same sort, with the hashes of its halves as tokens.
+* only the anchors agree: the runs differ somewhere.  They are dealt out again with their
+  text, and each bucket compares all strings of its runs.  An anchor with too many runs for
+  a bucket is split; its strings then go through the first sort, as suffixes of their own.
 """
 
 from __future__ import annotations
@@ -33,9 +34,10 @@ from tablecheck.llm.storage import stored
 
 PIECE = 1 << 20  # bytes that are hashed at a time
 BUCKET_ROWS = 2_000_000  # suffixes sorted by one task, about 64 MB
+BUCKET_RUNS = 30_000  # unclear runs compared by one task, with up to 150 strings each
 RUN_BITS = 16
 SUFFIX = "first long, second long, row long, run long"
-REPEATED, UNCLEAR, EDGE = range(3)
+REPEATED, UNCLEAR, EDGE, LOOSE = range(4)
 
 
 @cache
@@ -103,40 +105,42 @@ def anchored_runs(raw: np.ndarray, length: int) -> np.ndarray:
     return np.concatenate(found)
 
 
-def single_strings(raw: np.ndarray, runs: Iterable[int], length: int) -> np.ndarray:
-    """Rows like those of :func:`anchored_runs`, one for each string start of the given runs."""
-    found = [np.zeros((0, 3), dtype=np.uint64)]
-    for run in runs:
-        start, count = run >> RUN_BITS, run & ((1 << RUN_BITS) - 1)
-        hashes, at = Hashes(raw[start: start + count - 1 + length]), np.arange(count)
-        half = length // 2
-        found.append(np.stack([hashes.at(at, at + half), hashes.at(at + half, at + length),
-                               (at + start).astype(np.uint64) << np.uint64(RUN_BITS) | np.uint64(1)], axis=1))
-    return np.concatenate(found)
+def strings_of(raw: np.ndarray, count: int, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of both halves of each of the ``count`` strings in a run's text."""
+    hashes, at, half = Hashes(raw), np.arange(count), length // 2
+    return hashes.at(at, at + half), hashes.at(at + half, at + length)
+
+
+def _records(columns: dict[str, np.ndarray]) -> Iterator[pa.RecordBatch]:
+    """Arrays of equal length as batches of bounded size."""
+    rows = len(next(iter(columns.values())))
+    for at in range(0, rows, 1 << 17):
+        yield pa.RecordBatch.from_pydict({name: pa.array(column[at: at + (1 << 17)]) for name, column in columns.items()})
+
+
+def _bytes(text: str | None) -> bytes:
+    return (text or "").encode("utf-8", "surrogatepass")
 
 
 def _suffixes(texts: DataFrame, length: int) -> DataFrame:
-    """Suffixes to sort, from the columns ``row``, ``text`` and, for single strings, ``runs``."""
+    """The suffixes to sort, from the columns ``row`` and ``text``."""
     def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def batch_of(rows: list, parts: list) -> pa.RecordBatch:
-            table = np.concatenate(parts)
+        def close(rows: list, parts: list) -> Iterator[pa.RecordBatch]:
+            first, second, run = np.concatenate(parts).T.astype(np.uint64, order="C").view(np.int64)
             row = np.repeat(np.array(rows, dtype=np.int64), [len(part) for part in parts])
-            first, second, run = (pa.array(np.ascontiguousarray(column).view(np.int64)) for column in table.T)
-            return pa.RecordBatch.from_arrays([first, second, pa.array(row), run], names=["first", "second", "row", "run"])
+            yield from _records({"first": first, "second": second, "row": row, "run": run})
 
+        rows, parts, held = [], [], 0
         for batch in batches:
-            rows, parts, held = [], [], 0
-            runs = batch.column(2) if batch.num_columns > 2 else None
-            for k, (row, text) in enumerate(zip(batch.column(0).to_pylist(), batch.column(1))):
-                raw = np.frombuffer((text.as_py() or "").encode("utf-8", "surrogatepass"), dtype=np.uint8)
+            for row, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 rows.append(row)
-                parts.append(anchored_runs(raw, length) if runs is None else single_strings(raw, runs[k].as_py(), length))
+                parts.append(anchored_runs(np.frombuffer(_bytes(text.as_py()), dtype=np.uint8), length))
                 held += len(parts[-1])
                 if held > 1 << 17:
-                    yield batch_of(rows, parts)
+                    yield from close(rows, parts)
                     rows, parts, held = [], [], 0
-            if rows:
-                yield batch_of(rows, parts)
+        if rows:
+            yield from close(rows, parts)
 
     return texts.mapInArrow(scan, SUFFIX)
 
@@ -155,44 +159,107 @@ def multikey_order(tokens: list[np.ndarray]) -> np.ndarray:
     return order
 
 
+def _either(pairs: np.ndarray) -> np.ndarray:
+    """Items that are part of a marked pair of neighbours."""
+    return np.append(False, pairs) | np.append(pairs, False)
+
+
+def _gather(batches: Iterable[pa.RecordBatch], columns: int) -> list[np.ndarray] | None:
+    held = [batch for batch in batches if batch.num_rows]
+    return [np.concatenate([batch.column(k).to_numpy() for batch in held]) for k in range(columns)] if held else None
+
+
 def _compared(suffixes: DataFrame, buckets: int) -> DataFrame:
-    """``row``, ``run`` and ``kind`` of each suffix that shares leading tokens with a neighbour."""
+    """``first``, ``row``, ``run`` and ``kind`` of suffixes that share leading tokens with a neighbour."""
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = [batch for batch in batches if batch.num_rows]
-        if not held:
+        columns = _gather(batches, 4)
+        if not columns:
             return
-        first, second, row, run = (
-            np.concatenate([batch.column(k).to_numpy() for batch in held]) for k in range(4))
-        held.clear()
-        order = multikey_order([first, second])
-        first, second, row, run = (column[order] for column in (first, second, row, run))
+        order = multikey_order(columns[:2])
+        first, second, row, run = (column[order] for column in columns)
         same_first = first[1:] == first[:-1]
         same = same_first & (second[1:] == second[:-1])
-        either = lambda pairs: np.append(False, pairs) | np.append(pairs, False)
-        bucket, ends = TaskContext.get().partitionId(), np.array([0, len(first) - 1])
-        for kind, at in ((REPEATED, np.flatnonzero(either(same))), (UNCLEAR, np.flatnonzero(either(same_first & ~same))), (EDGE, ends)):
-            for part in (at[k: k + 65536] for k in range(0, len(at), 65536)):
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(column[part]) for column in (first, second, row, run)]
-                    + [pa.array(np.full(len(part), kind, dtype=np.int32)), pa.array(2 * bucket + (np.arange(len(part)) if kind == EDGE else np.zeros(len(part), np.int64)))],
-                    names=["first", "second", "row", "run", "kind", "place"])
+        for kind, at in ((REPEATED, np.flatnonzero(_either(same))), (UNCLEAR, np.flatnonzero(_either(same_first & ~same)))):
+            yield from _records({
+                "first": first[at] if kind == UNCLEAR else np.zeros(len(at), np.int64), "second": np.zeros(len(at), np.int64),
+                "row": row[at], "run": run[at], "kind": np.full(len(at), kind, np.int32), "place": np.zeros(len(at), np.int64)})
+        ends, bucket = np.array([0, len(first) - 1]), TaskContext.get().partitionId()
+        yield from _records({"first": first[ends], "second": second[ends], "row": row[ends], "run": run[ends],
+                             "kind": np.full(2, EDGE, np.int32), "place": 2 * bucket + np.arange(2)})
 
     dealt = suffixes.repartitionByRange(buckets, "first", "second", "row", "run")
     found = stored(dealt.mapInArrow(compare, f"{SUFFIX}, kind int, place long"), "repeated-suffixes")
     # The last suffix of a bucket and the first of the next one are neighbours too.
-    edges, order = found.where(F.col("kind") == EDGE), Window.orderBy("place")
-
-    def agrees(names: list[str]) -> Column:
-        sides = []
+    order, agrees = Window.orderBy("place"), {}
+    for names in (("first",), ("first", "second")):
+        agrees[names] = F.lit(False)
         for step in (1, -1):
-            other = lambda column: F.lag(column, step).over(order)
-            apart = F.floor(other("place") / 2) != F.floor(F.col("place") / 2)
-            sides.append(F.coalesce(apart, F.lit(False)) & F.forall(F.array(*[other(n) == F.col(n) for n in names]), lambda x: x))
-        return F.coalesce(sides[0], F.lit(False)) | F.coalesce(sides[1], F.lit(False))
+            same = F.floor(F.lag("place", step).over(order) / 2) != F.floor(F.col("place") / 2)
+            for name in names:
+                same &= F.lag(name, step).over(order) == F.col(name)
+            agrees[names] |= F.coalesce(same, F.lit(False))
+    near, same = agrees.values()
+    edges = found.where(F.col("kind") == EDGE).select("first", "row", "run", near.alias("near"), same.alias("same"))
+    return found.where(F.col("kind") != EDGE).select("first", "row", "run", "kind").unionByName(
+        edges.where("near").select("first", "row", "run", F.when(F.col("same"), REPEATED).otherwise(UNCLEAR).alias("kind")))
 
-    seen = edges.select("row", "run", agrees(["first", "second"]).alias("same"), agrees(["first"]).alias("near"))
-    return found.where(F.col("kind") != EDGE).select("row", "run", "kind").unionByName(
-        seen.where("near").select("row", "run", F.when(F.col("same"), REPEATED).otherwise(UNCLEAR).alias("kind")))
+
+def _compared_strings(runs: DataFrame, length: int, buckets: int) -> DataFrame:
+    """Repeated strings among runs with the columns ``first``, ``row``, ``run``, ``split`` and ``text``.
+
+    ``kind`` is REPEATED for stretches of repeated strings, and LOOSE for the distinct
+    strings of anchors that are split over several buckets, with their hashes.
+    """
+    def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = [batch for batch in batches if batch.num_rows]
+        if not held:
+            return
+        row, run, split = (np.concatenate([batch.column(name).to_numpy(zero_copy_only=False) for batch in held])
+                           for name in ("row", "run", "split"))
+        count = run & ((1 << RUN_BITS) - 1)
+        texts = (np.frombuffer(text.as_buffer(), dtype=np.uint8) for batch in held for text in batch.column("text"))
+        halves = [strings_of(text, n, length) for text, n in zip(texts, count.tolist())]
+        front, back = (np.concatenate(side).view(np.int64) for side in zip(*halves))
+        source = np.repeat(np.arange(len(run)), count)
+        start = (run >> RUN_BITS)[source] + np.arange(len(source)) - (np.cumsum(count) - count)[source]
+
+        order = multikey_order([front, back])
+        same = (front[order[1:]] == front[order[:-1]]) & (back[order[1:]] == back[order[:-1]])
+        repeated = np.zeros(len(order), dtype=bool)
+        repeated[order] = _either(same)
+        at = np.flatnonzero(repeated)
+        fresh = np.flatnonzero(np.append(True, (np.diff(at) != 1) | (np.diff(source[at]) != 0))) if len(at) else at
+        size, begin = np.diff(np.append(fresh, len(at))), at[fresh]
+        nothing = np.zeros(len(begin), np.int64)
+        yield from _records({"first": nothing, "second": nothing, "row": row[source[begin]],
+                             "run": start[begin] << RUN_BITS | size, "kind": np.full(len(begin), REPEATED, np.int32)})
+        single = order[np.append(True, ~same)]
+        single = single[split[source[single]]]
+        yield from _records({"first": front[single], "second": back[single], "row": row[source[single]],
+                             "run": start[single] << RUN_BITS | 1, "kind": np.full(len(single), LOOSE, np.int32)})
+
+    dealt = runs.repartitionByRange(buckets, "first", F.when(F.col("split"), F.col("row")))
+    return stored(dealt.mapInArrow(compare, f"{SUFFIX}, kind int"), "repeated-strings")
+
+
+def _with_text(texts: DataFrame, runs: DataFrame, length: int) -> DataFrame:
+    """Each of the given runs with the bytes that its strings cover."""
+    def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = []
+            for row, text, runs in zip(*(column.to_pylist() for column in batch.columns)):
+                raw = _bytes(text)
+                for run in runs:
+                    start, count = run["run"] >> RUN_BITS, run["run"] & ((1 << RUN_BITS) - 1)
+                    found.append((run["first"], row, run["run"], run["split"], raw[start: start + count - 1 + length]))
+                if len(found) > 1 << 15:
+                    yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*found)], names=["first", "row", "run", "split", "text"])
+                    found = []
+            if found:
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*found)], names=["first", "row", "run", "split", "text"])
+
+    by_row = runs.groupBy("row").agg(F.collect_set(F.struct("first", "run", "split")).alias("runs"))
+    return texts.join(by_row, "row").select("row", "text", "runs").mapInArrow(cut, "first long, row long, run long, split boolean, text binary")
 
 
 def _remove(length: int):
@@ -203,7 +270,7 @@ def _remove(length: int):
     def remove(texts: pa.Array, runs: pa.Array) -> pa.Array:
         kept, sizes, removed, spans = [], [], [], []
         for text, found in zip(texts, runs):
-            raw = (text.as_py() or "").encode("utf-8", "surrogatepass")
+            raw = _bytes(text.as_py())
             packed = np.sort(found.values.to_numpy()) if found.is_valid else np.zeros(0, np.int64)
             start = packed >> RUN_BITS
             end = np.maximum.accumulate(start + (packed & ((1 << RUN_BITS) - 1)) - 1 + length) if len(packed) else packed
@@ -229,7 +296,8 @@ def readable(kept: Column) -> Column:
     return decode(kept)
 
 
-def remove_repeats(docs: DataFrame, length: int = 200, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = 200, id_col: str = "doc_id", text_col: str = "text",
+                   bucket_runs: int = BUCKET_RUNS) -> DataFrame:
     """``docs`` with a column ``deduplicated``: ``kept``, ``n_bytes``, ``n_removed`` and ``n_spans``.
 
     ``kept`` is the text's UTF-8 bytes without those covered by a string of ``length``
@@ -244,15 +312,19 @@ def remove_repeats(docs: DataFrame, length: int = 200, id_col: str = "doc_id", t
     row = F.xxhash64(F.col(id_col), text)
     texts = docs.select(row.alias("row"), text.alias("text"))
     n_bytes = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
-    shuffles = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    buckets = lambda rows: max(shuffles, -(-rows // BUCKET_ROWS))
-
-    runs = _compared(_suffixes(texts, length), buckets(3 * n_bytes // length))
-    unclear = stored(runs.where(F.col("kind") == UNCLEAR).groupBy("row").agg(F.collect_set("run").alias("runs")), "unclear-runs")
-    starts = unclear.agg(F.sum(F.aggregate("runs", F.lit(0).cast("long"), lambda n, r: n + r.bitwiseAND(F.lit((1 << RUN_BITS) - 1))))).first()[0] or 0
-    single = _compared(_suffixes(texts.join(unclear, "row").select("row", "text", "runs"), length), buckets(starts))
-
-    repeated = (runs.unionByName(single).where(F.col("kind") == REPEATED)
+    least = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets = lambda rows, most: max(least, -(-rows // most))
+
+    runs = _compared(_suffixes(texts, length), buckets(3 * n_bytes // length, BUCKET_ROWS))
+    unclear = runs.where(F.col("kind") == UNCLEAR)
+    large = unclear.groupBy("first").count().where(F.col("count") > bucket_runs).select("first", F.lit(True).alias("large"))
+    marked = unclear.join(large, "first", "left").withColumn("split", F.coalesce("large", F.lit(False)))
+    strings = _compared_strings(_with_text(texts, marked, length), length, buckets(unclear.count(), bucket_runs))
+    loose = strings.where(F.col("kind") == LOOSE)
+    shared = _compared(loose.select("first", "second", "row", "run"), buckets(loose.count(), BUCKET_ROWS))
+
+    repeated = (runs.unionByName(shared).select("row", "run", "kind").unionByName(strings.select("row", "run", "kind"))
+                .where(F.col("kind") == REPEATED)
                 .groupBy("row").agg(F.collect_list("run").alias("runs")))
     joined = docs.select(F.struct("*").alias("doc"), row.alias("row")).join(repeated, "row", "left")
     cleaned = _remove(length)(F.col("doc")[text_col].cast("string"), F.col("runs"))
