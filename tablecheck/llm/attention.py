@@ -84,8 +84,8 @@ def windows(classes: np.ndarray, start: int) -> tuple[np.ndarray, np.ndarray]:
     return padded[at + CONTEXT], np.where((at >= 0) & (at < len(classes)), padded[at + CONTEXT + 1], -1)
 
 
-def train(texts: list[np.ndarray], prior: np.ndarray, width: int = 24, steps: int = 600, batch: int = 64,
-          rate: float = 0.01) -> Attention:
+def train(texts: list[np.ndarray], prior: np.ndarray, width: int = 32, steps: int = 800, batch: int = 32,
+          rate: float = 0.03) -> Attention:
     """Fit to texts of classes by Adam, on windows drawn evenly; without texts, only ``prior`` counts."""
     classes = len(prior)
     model = Attention.fresh(classes, width, prior)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tablecheck.llm import (
     decontamination,
     language_model,
+    licenses,
     packing,
     quality_rules,
     quality_trees,
@@ -103,3 +104,9 @@ def remove_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def score_language(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How probable is each document under word counts, and under the self-attention model?"""
     return language_model.score_texts(table(spark, tables_dir, "documents"), tokenizer_file())
+
+
+def scan_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which documents carry a license notice, which one, and where?"""
+    found = licenses.find_licenses(table(spark, tables_dir, "documents"))
+    return found.select("doc_id", F.array_sort(F.array_distinct("licenses.license")).alias("names"), "licenses")
