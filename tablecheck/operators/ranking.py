@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablecheck.functions.align import fresh_name
+from tablecheck.session import checkpoint_root
 
 
 def rank_within_groups(
@@ -46,7 +47,9 @@ def rank_within_groups(
 
     order = [F.col(c) if isinstance(c, str) else c for c in order_cols]
     ranged = df.repartitionByRange(parts, *[F.col(c) for c in group_cols], *order)
-    ranged = ranged.withColumn(pid, F.spark_partition_id())
+    # Both branches below must see the same slices, so they are dealt out once and stored.
+    checkpoint_root(spark)
+    ranged = ranged.withColumn(pid, F.spark_partition_id()).checkpoint()
 
     slice_window = Window.partitionBy(pid, *group_cols)
     earlier = slice_window.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)

@@ -76,7 +76,7 @@ def reconcile_promoted_batch(spark: SparkSession, tables_dir: str, batch_id: int
 
 def gated_promotion(spark: SparkSession, tables_dir: str, batch_id: int = DEFAULT_BATCH,
                     promoted_at: dt.datetime = BRONZE_AT, results_path: str | None = None,
-                    bronze_path: str | None = None) -> DataFrame:
+                    profile: ConnectionProfile | None = None) -> DataFrame:
     """Check one raw batch and promote it to bronze only when every check passes.
 
     Checks: null-like Identifier rows, and whole rows occurring more than once.
@@ -96,8 +96,7 @@ def gated_promotion(spark: SparkSession, tables_dir: str, batch_id: int = DEFAUL
     )
     outcome = stored.select("check_name", "failed_count", "status")
     if outcome.where(F.col("status") != "PASS").limit(1).count() == 0:
-        promote(raw(spark, tables_dir).select(*RAW_COLUMNS), batch_id, promoted_at,
-                [FileSink(bronze_path or scratch_path(spark, "bronze"))])
+        promote_contacts_bronze(spark, tables_dir, batch_id, promoted_at, profile)
     return outcome
 
 

@@ -59,7 +59,7 @@ def identifier_as_long(col) -> F.Column:
     """A text key as a 64-bit integer: optional sign and digits, surrounding spaces
     allowed; anything else (or out of range) is NULL, never an error."""
     trimmed = F.trim(col)
-    return F.when(trimmed.rlike(r"^[+-]?[0-9]+$"), trimmed.try_cast("bigint"))
+    return F.when(trimmed.rlike(r"^[+-]?[0-9]+\z"), trimmed.try_cast("bigint"))
 
 
 def transform_cast(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,21 +2,20 @@
 
 Jobs that must store tables (layers, results, round trips) write under the
 shared folder the cluster names in ``spark.checkpoint.dir``.  Only when the
-session names none, as in local tests, a private temporary folder is chosen
-and registered as the checkpoint directory.
+session names none, a new folder under the warehouse directory is registered as the
+checkpoint directory.
 """
 
 from __future__ import annotations
 
 import os
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's checkpoint directory, set to a fresh local folder when unset."""
+    """The session's checkpoint directory, set to a new folder in the warehouse when unset."""
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current
@@ -24,9 +23,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     if configured:
         spark.sparkContext.setCheckpointDir(configured)
         return spark.sparkContext.getCheckpointDir() or configured
-    local = tempfile.mkdtemp(prefix="tablecheck-")
-    spark.sparkContext.setCheckpointDir(local)
-    return spark.sparkContext.getCheckpointDir() or local
+    shared = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints"
+    spark.sparkContext.setCheckpointDir(shared)
+    return spark.sparkContext.getCheckpointDir() or shared
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:

@@ -60,7 +60,7 @@ def write_csv(df: DataFrame, path: str, sep: str = ",", header: bool = True, mod
     (df.write.mode(mode)
        .option("header", header).option("sep", sep)
        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-       .option("nullValue", "").option("emptyValue", '""')
+       .option("nullValue", "").option("emptyValue", '""').option("escape", '"')
        .csv(path))
 
 
@@ -72,8 +72,9 @@ def read_csv(
     header: bool = True,
     infer_schema: bool = False,
     recursive: bool = True,
+    multi_line: bool = False,
 ) -> DataFrame:
-    """Read delimited text files.
+    """Read delimited text files; inside a quoted field, a doubled quote means one quote.
 
     With ``schema``, columns are applied by position; a field that does not
     parse as its type is NULL while the row's other fields are kept; missing
@@ -81,9 +82,11 @@ def read_csv(
     from the header (a byte-order mark is dropped) and types are inferred when
     ``infer_schema`` is set.  An empty unquoted field is NULL; a quoted ``""``
     is empty text.  Each file's first line is its header when ``header`` is set.
+    Line breaks inside quoted fields need ``multi_line``, which reads each file in one task.
     """
     reader = (spark.read.option("header", header).option("sep", sep)
               .option("mode", "PERMISSIVE").option("nullValue", NO_NULL_TOKEN)
+              .option("escape", '"').option("multiLine", multi_line)
               .option("recursiveFileLookup", recursive))
     if schema is not None:
         reader = reader.schema(schema)

@@ -8,6 +8,7 @@ Spark's first range also holds the rows whose column is NULL, so no row is lost.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -90,13 +91,14 @@ def read_query(spark: SparkSession, profile: ConnectionProfile, sql: str, fetch_
 
 
 def _reads_table(df: DataFrame, table: str) -> bool:
-    """True when the plan of ``df`` reads a JDBC relation named ``table``.
+    """True when the plan of ``df`` reads ``table``, itself or inside a query.
 
     Only the table name is visible in the plan, so a same-named table of
     another database also counts; refusing then is the safe side.
     """
     plan = df._jdf.queryExecution().analyzed().toString().lower()
-    return f"jdbcrelation({table.lower()})" in plan
+    name = re.escape(table.lower().replace('"', "").split(".")[-1])
+    return any(re.search(rf"\b{name}\b", relation) for relation in plan.split("jdbcrelation(")[1:])
 
 
 def write_table(df: DataFrame, profile: ConnectionProfile, table: str, mode: str = "append", batch_size: int = 10000) -> None:

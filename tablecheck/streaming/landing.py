@@ -33,7 +33,7 @@ _QUOTED = r'"[^"]*(?:""[^"]*)*"'
 def landing_file_stream(spark: SparkSession, landing_glob: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Streaming rows of landing CSV files, parsed like the batch landing reader, with landing_day."""
     reader = (spark.readStream.schema(CONTACT_SCHEMA).option("header", True).option("sep", ",")
-              .option("mode", "PERMISSIVE").option("nullValue", NO_NULL_TOKEN))
+              .option("mode", "PERMISSIVE").option("nullValue", NO_NULL_TOKEN).option("escape", '"'))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = reader.csv(landing_glob)
