@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 import re
+from array import array
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
@@ -48,25 +49,36 @@ def train(texts: list[str], labels: list[int], least_documents: int = 5, rounds:
     """
     toxic = np.array(labels, dtype=float)
     share = (toxic.sum() + 0.5) / (len(toxic) + 1)
-    bags = [[sorted(set(WORD.findall(s))) for s in SENTENCE.findall(text.lower())] or [[]] for text in texts]
-    seen = Counter(word for bag in bags for word in {w for sentence in bag for w in sentence})
-    number = {word: k for k, word in enumerate(sorted(w for w, n in seen.items() if n >= least_documents))}
+    # Words are numbers from the start: lists of strings would take many times the texts' memory.
+    ids, seen = {}, Counter()
+    words, per_sentence, per_text = array("i"), array("i"), array("i")
+    for text in texts:
+        first, sentences = len(words), SENTENCE.findall(text.lower()) or [""]
+        for sentence in sentences:
+            own = sorted({ids.setdefault(w, len(ids)) for w in WORD.findall(sentence)})
+            words.extend(own)
+            per_sentence.append(len(own))
+        seen.update(set(words[first:]))
+        per_text.append(len(sentences))
+    number = {word: k for k, word in enumerate(sorted(w for w, k in ids.items() if seen[k] >= least_documents))}
     if not number or toxic.min() == toxic.max():
         return SentenceModel(math.log(share / (1 - share)), {})
-    doc_of = np.repeat(np.arange(len(bags)), [len(bag) for bag in bags])
-    known = [[number[w] for w in sentence if w in number] for bag in bags for sentence in bag]
-    sentence_of = np.repeat(np.arange(len(known)), [len(k) for k in known])
-    word = np.array([w for k in known for w in k], dtype=np.int64)
+    doc_of = np.repeat(np.arange(len(texts)), per_text)
+    renumbered = np.full(len(ids), -1)
+    renumbered[[ids[w] for w in number]] = np.arange(len(number))
+    word = renumbered[np.array(words)]
+    sentence_of = np.repeat(np.arange(len(per_sentence)), per_sentence)[word >= 0]
+    word = word[word >= 0]
 
     # The last parameter is the bias.
     at = np.zeros(len(number) + 1)
-    at[-1] = math.log(share / len(known) * len(bags))
+    at[-1] = math.log(share / len(doc_of) * len(texts))
     mean, square = np.zeros_like(at), np.zeros_like(at)
     for step in range(1, rounds + 1):
-        z = at[-1] + np.bincount(sentence_of, at[word], len(known))
-        clean = np.bincount(doc_of, softplus(z), len(bags))  # -log of the chance that no sentence is toxic
+        z = at[-1] + np.bincount(sentence_of, at[word], len(doc_of))
+        clean = np.bincount(doc_of, softplus(z), len(texts))  # -log of the chance that no sentence is toxic
         blame = (1 - toxic) - toxic / np.expm1(np.maximum(clean, 1e-9))
-        slope = blame[doc_of] / (1 + np.exp(-z)) / len(bags)
+        slope = blame[doc_of] / (1 + np.exp(-z)) / len(texts)
         gradient = np.append(np.bincount(word, slope[sentence_of], len(number)), slope.sum())
         mean, square = 0.9 * mean + 0.1 * gradient, 0.999 * square + 0.001 * gradient**2
         pace = rate / (np.sqrt(square / (1 - 0.999**step)) + 1e-5)
