@@ -33,8 +33,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """All documents, without passages of 200 bytes that occur more than once."""
-    text = repeated_text.readable(F.col("deduplicated.kept"))
-    kept = repeated_text.remove_repeats(docs).withColumn("text", F.when(F.col("text").isNotNull(), text))
+    kept = repeated_text.remove_repeats(docs).withColumn("text", F.when(F.col("text").isNotNull(), F.col("deduplicated.text")))
     return kept.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 

@@ -27,14 +27,14 @@ from functools import cache
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablecheck.llm.storage import stored
 
 PIECE = 1 << 20  # bytes that are hashed at a time
 BUCKET_ROWS = 2_000_000  # suffixes sorted by one task, about 64 MB
-BUCKET_RUNS = 30_000  # unclear runs compared by one task, with up to 150 strings each
+BUCKET_RUNS = 10_000  # unclear runs compared by one task, with up to 150 strings each: about 150 MB
 RUN_BITS = 16
 SUFFIX = "first long, second long, row long, run long"
 REPEATED, UNCLEAR, EDGE, LOOSE = range(4)
@@ -264,7 +264,7 @@ def _with_text(texts: DataFrame, runs: DataFrame, length: int) -> DataFrame:
 
 def _remove(length: int):
     """A column function: a text and its repeated runs to what is left of it."""
-    kind = "struct<kept: binary, n_bytes: long, n_removed: long, n_spans: long>"
+    kind = "struct<kept: binary, text: string, n_bytes: long, n_removed: long, n_spans: long>"
 
     @F.arrow_udf(kind)
     def remove(texts: pa.Array, runs: pa.Array) -> pa.Array:
@@ -281,27 +281,20 @@ def _remove(length: int):
             removed.append(len(raw) - len(kept[-1]))
             spans.append(len(begins))
         return pa.StructArray.from_arrays(
-            [pa.array(kept, pa.binary()), *(pa.array(x, pa.int64()) for x in (sizes, removed, spans))],
-            names=["kept", "n_bytes", "n_removed", "n_spans"])
+            [pa.array(kept, pa.binary()), pa.array([x.decode("utf-8", "ignore") for x in kept], pa.string()),
+             *(pa.array(x, pa.int64()) for x in (sizes, removed, spans))],
+            names=["kept", "text", "n_bytes", "n_removed", "n_spans"])
 
     return remove
 
 
-def readable(kept: Column) -> Column:
-    """Bytes as text; characters that a cut went through are left out."""
-    @F.arrow_udf("string")
-    def decode(values: pa.Array) -> pa.Array:
-        return pa.array([None if x is None else x.decode("utf-8", "ignore") for x in values.to_pylist()], pa.string())
-
-    return decode(kept)
-
-
 def remove_repeats(docs: DataFrame, length: int = 200, id_col: str = "doc_id", text_col: str = "text",
                    bucket_runs: int = BUCKET_RUNS) -> DataFrame:
-    """``docs`` with a column ``deduplicated``: ``kept``, ``n_bytes``, ``n_removed`` and ``n_spans``.
+    """``docs`` with a column ``deduplicated``: ``kept``, ``text``, ``n_bytes``, ``n_removed`` and ``n_spans``.
 
     ``kept`` is the text's UTF-8 bytes without those covered by a string of ``length``
-    bytes that starts elsewhere too, in this text or another.  All strings are judged on
+    bytes that starts elsewhere too, in this text or another; ``text`` is the same as text,
+    without characters that a cut went through.  All strings are judged on
     the input, so no copy of a repeated passage stays.  Null and empty texts, and those
     shorter than ``length``, lose nothing; repeated rows are copies of each other; null
     ids are allowed.  A column that is already called ``deduplicated`` is replaced.

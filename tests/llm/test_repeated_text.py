@@ -40,6 +40,7 @@ def test_matches_brute_force(documents, bucket_runs):
     texts = made_texts()
     rows = repeated_text.remove_repeats(documents(texts), LENGTH, bucket_runs=bucket_runs).orderBy("doc_id").collect()
     assert [(bytes(r.deduplicated.kept), r.deduplicated.n_spans) for r in rows] == expected(texts)
+    assert [r.deduplicated.text for r in rows] == [kept.decode("utf-8", "ignore") for kept, _ in expected(texts)]
 
 
 def test_repeated_rows_are_copies_and_other_columns_stay(spark):
