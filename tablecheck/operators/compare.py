@@ -207,6 +207,25 @@ class Comparison:
             both = both.unionByName(rows.select(F.lit(name).alias("column_name"), "failed_count"))
         return both.select("column_name", "failed_count", status_of(F.col("failed_count")).alias("status"))
 
+    def counts_by(self, group: str) -> DataFrame:
+        """:meth:`counts` for each value of the key column ``group``, zeros included.
+
+        As ``group`` is part of the key, rows of different groups never pair.
+        Columns: ``group``, column_name, failed_count, status.
+        """
+        names = [(None, "verdict")] + [(v, f"c{i}") for i, v in enumerate(self.values)]
+        here, none = F.col(f"`{group}`"), F.lit(0).cast("long")
+        seen = self.source.select(here).unionByName(self.target.select(here)).distinct()
+        parts = [
+            seen.select(here, *[none.alias(c) for _, c in names]),
+            self.row_difference().select(here, F.abs(F.col(self._w)).cast("long").alias("verdict"), *[none.alias(c) for _, c in names[1:]]),
+            self.paired().select(F.col("key").getField(group).alias(group), none.alias("verdict"),
+                                 *[self._differs(i).cast("long").alias(c) for i, (_, c) in enumerate(names[1:])]),
+        ]
+        wide = parts[0].unionByName(parts[1]).unionByName(parts[2]).groupBy(here).agg(*[F.sum(c).alias(c) for _, c in names])
+        return wide.select(here, F.inline(_count_entries(names))).select(
+            here, "column_name", "failed_count", status_of(F.col("failed_count")).alias("status"))
+
     # -- strict mode ----------------------------------------------------------
     def _gate(self, df: DataFrame) -> DataFrame:
         """Keep ``df``'s rows only when the two tables differ as bags."""
@@ -345,11 +364,14 @@ class Comparison:
 
 def _long_rows(wide: DataFrame, columns: list[tuple[str | None, str]]) -> DataFrame:
     """Turn a one-row frame of counts into (column_name, failed_count) rows."""
-    entries = F.array(*[
+    return wide.select(F.inline(_count_entries(columns)))
+
+
+def _count_entries(columns: list[tuple[str | None, str]]) -> Column:
+    return F.array(*[
         F.struct(F.lit(name).cast("string").alias("column_name"), F.col(col).cast("long").alias("failed_count"))
         for name, col in columns
     ])
-    return wide.select(F.inline(entries))
 
 
 def sample_cells(cells: DataFrame, order: Sequence[str], per_column: int = 5) -> DataFrame:

@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from tablecheck.operators import history, quality, sketches
 from tablecheck.operators.compare import column_pair_status
 from tablecheck.plans.tables import table
+from tablecheck.session import scratch_path
+from tablecheck.sources.files import overwrite_parquet
 
 # The 18 contact columns of a landing file, in file order, with their types.
 CONTACT_SCHEMA = (
@@ -78,6 +80,22 @@ def latest_contact_version(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.latest_versions(raw(spark, tables_dir).select(*RAW_COLUMNS), "Identifier", [PLACEHOLDER_ID])
 
 
+def build_contact_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which data of each identified contact was valid from when to when?"""
+    return history.version_periods(raw(spark, tables_dir).select(*RAW_COLUMNS), "Identifier", [PLACEHOLDER_ID])
+
+
+def remove_repeated_loads(spark: SparkSession, tables_dir: str, repaired_path: str | None = None) -> DataFrame:
+    """The raw layer with every delivered row once per batch, as first loaded.
+
+    The repaired layer is written to a folder of its own, and the old one stays as it
+    is, so a job that stops midway loses nothing; readers move to the new folder.
+    """
+    path = repaired_path or scratch_path(spark, "raw-repaired")
+    overwrite_parquet(history.without_repeated_loads(raw(spark, tables_dir).select(*RAW_COLUMNS)), path)
+    return spark.read.parquet(path)
+
+
 def check_late_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows stamped more than 12 hours after their batch's first load."""
     return history.late_rows(raw(spark, tables_dir), LATE_AFTER_HOURS)
@@ -176,6 +194,24 @@ SHARED_EMAILS_SQL = LATEST_VERSION_SQL.replace("SELECT * EXCLUDE (rn) FROM r WHE
 SELECT trim(Email, ' ') AS value, count(*)::BIGINT AS occurrences FROM latest GROUP BY 1 HAVING count(*) > 1
 """)
 
+_CONTENT = ", ".join(CONTACT_COLUMNS[1:])
+
+CONTACT_HISTORY_SQL = LATEST_VERSION_SQL.replace("PARTITION BY Identifier ORDER", "PARTITION BY Identifier, update_date ORDER").replace(
+    "SELECT * EXCLUDE (rn) FROM r WHERE rn = 1", f"""
+, v AS (SELECT *, lag(ROW({_CONTENT})) OVER (PARTITION BY Identifier ORDER BY update_date NULLS FIRST) AS before FROM r WHERE rn = 1),
+c AS (SELECT * FROM v WHERE before IS NULL OR before IS DISTINCT FROM ROW({_CONTENT}))
+SELECT Identifier, {_CONTENT}, update_date AS valid_from,
+       lead(update_date) OVER (PARTITION BY Identifier ORDER BY update_date NULLS FIRST) AS valid_to, valid_to IS NULL AS is_current
+FROM c
+""")
+
+WITHOUT_REPEATED_LOADS_SQL = f"""
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY batch_id, Identifier, {_CONTENT}
+                               ORDER BY start_date NULLS LAST, update_date NULLS LAST) AS rn FROM contact_raw)
+WHERE rn = 1
+"""
+
 _TEXT = "CAST({c} AS VARCHAR)"
 _TS_TEXT = ("CASE WHEN microsecond({c}) % 1000000 = 0 THEN strftime({c}, '%Y-%m-%d %H:%M:%S') "
             "ELSE rtrim(strftime({c}, '%Y-%m-%d %H:%M:%S.%f'), '0') END")

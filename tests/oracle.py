@@ -12,7 +12,7 @@ import duckdb
 
 TABLES = [
     "employee_source", "employee_target", "contact_raw", "contact_csv_line", "postal_json_line",
-    "people_json_doc", "person_nested", "user_account",
+    "people_json_doc", "person_nested", "user_account", "suite_result",
 ]
 
 

@@ -6,6 +6,7 @@ import os
 
 import pytest
 
+from tablecheck.plans import addresses, results
 from tablecheck.plans import contacts as C
 from tests.oracle import assert_same_bag, sql_rows
 
@@ -20,6 +21,10 @@ CASES = [
     (C.find_dominant_keys, C.DOMINANT_KEYS_SQL),
     (C.latest_contact_version, C.LATEST_VERSION_SQL),
     (C.check_uniqueness_latest_emails, C.SHARED_EMAILS_SQL),
+    (C.build_contact_history, C.CONTACT_HISTORY_SQL),
+    (C.remove_repeated_loads, C.WITHOUT_REPEATED_LOADS_SQL),
+    (addresses.check_contact_postal_codes, addresses.WRONG_POSTAL_CODES_SQL),
+    (results.results_status_changes, results.STATUS_CHANGES_SQL),
 ]
 
 
