@@ -1,8 +1,9 @@
 """How probable is each text?  A word-count baseline and a self-attention model.
 
-Counts cover every training document.  Most tokens are words that a bounded sample
-knows; each task adds those up in a table of fixed size.  All other words meet their
-counts in one shuffle by word, which sends back one row per document and partition.
+Counts cover every word of every training document.  Most tokens are words that a
+bounded sample knows; each task adds those up in a table of fixed size.  All other words
+meet their counts in one shuffle by word.  They bring along how probable their spelling
+is at each place, as both the baseline and the model need the count.
 
 The model mixes two ways to write a word: as a whole, by its share of the corpus, or
 spelt in subwords, each predicted from the ones before it by a small causal
@@ -93,57 +94,75 @@ class Speller:
 class TextModel:
     speller: Speller
     network: attention.Attention
-    counts: dict[bytes, int]  # of the words that are written as a whole, and of END
 
-    def score(self, texts: list[list[bytes]]) -> list[float]:
-        """log10 probability of each text, given as words."""
+    def spellings(self, texts: list[list[bytes]]) -> list[np.ndarray]:
+        """Log probability of spelling each word of each text, and of its end."""
         spelt = [self.speller.starts(self.speller.spell(words), words) if words else (np.zeros(0, np.int64),) * 2 for words in texts]
         classes = [np.append(self.speller.class_of[ids], self.speller.end) for ids, _ in spelt]
         given, wanted = (np.concatenate(side) for side in zip(*(attention.windows(c, self.speller.end + 1) for c in classes)))
         found = np.concatenate([self.network.score(given[at: at + BATCH], wanted[at: at + BATCH]) for at in range(0, len(given), BATCH)])
-        total, out, at = sum(self.counts.values()), [], 0
-        for words, (ids, starts), own in zip(texts, spelt, classes):
+        out, at = [], 0
+        for (ids, starts), own in zip(spelt, classes):
             steps = found[at: at + len(own)].astype(np.float64)
             at += len(own)
             steps[:-1] += self.speller.within[ids]
-            by_word = np.add.reduceat(steps, np.append(starts, len(ids)).astype(np.int64))
-            share = np.array([self.counts.get(word, 0) for word in (*words, END)]) / max(total, 1)
-            out.append(float(np.log10(WHOLE * share + (1 - WHOLE) * np.exp(by_word) + 1e-300).sum()))
+            out.append(np.add.reduceat(steps, np.append(starts, len(ids)).astype(np.int64)))
         return out
 
 
-def _word_counts(texts: DataFrame, common: frozenset[bytes]) -> DataFrame:
-    """``word``, ``row``, ``n`` and ``learn`` from the columns ``row``, ``learn`` and ``text``.
+def _common_counts(texts: DataFrame, common: dict[bytes, int]) -> tuple[dict[bytes, int], int]:
+    """How often each common word occurs in the column ``text``, and the number of all words and ends."""
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen, total = Counter(), 0
+        for batch in batches:
+            for text in batch.column(0).to_pylist():
+                words = words_of(text)
+                total += len(words) + 1
+                seen.update(word for word in words if word in common)
+                seen[END] += 1
+        yield pa.RecordBatch.from_arrays([pa.array([None, *map(common.get, seen)], pa.int64()), pa.array([total, *seen.values()])],
+                                         names=["word", "n"])
+
+    found = {row.word: row.n for row in texts.mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")).collect()}
+    return {word: found.get(key, 0) for word, key in common.items()}, found.get(None, 0)
 
-    A common word gives one row per task, without ``row``, for all its training
-    documents; another word gives one row per document.  Each document also has a row
-    of its own, with ``word`` equal to ``row`` and no count.
+
+def _scored_words(rows: DataFrame, model: TextModel, counts: dict[bytes, int], total: int) -> DataFrame:
+    """One row per document and one per document and word outside ``counts``, from ``row``, ``id``, ``learn`` and ``text``.
+
+    A document's row has ``word`` equal to ``row``, and sums over the words in ``counts``.
+    A word's row has its number ``n`` in the document and the ``spellings`` of all of them.
     """
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: Counter = Counter()
-        names = ["word", "row", "n", "learn"]
+    def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = []
-            for row, learn, text in zip(*(column.to_pylist() for column in batch.columns)):
-                own = Counter(words_of(text))
-                own[END] = 1
-                found.append((row, row, 0, False))
-                for word, n in own.items():
-                    if word not in common:
-                        found.append((_hash(word), row, n, learn))
-                    elif learn:
-                        seen[word] += n
-                if len(found) > 1 << 17:
-                    yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*found)], names=names)
-                    found = []
-            if found:
-                yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*found)], names=names)
-        if seen:
-            yield pa.RecordBatch.from_arrays([
-                pa.array([_hash(word) for word in seen]), pa.nulls(len(seen), pa.int64()),
-                pa.array(list(seen.values())), pa.array([True] * len(seen))], names=names)
-
-    return texts.mapInArrow(count, "word long, row long, n long, learn boolean")
+            for part in (batch.slice(at, 256) for at in range(0, batch.num_rows, 256)):
+                texts = [words_of(text) for text in part.column(3).to_pylist()]
+                own, rare = [], []
+                for row, learn, words, spelt in zip(part.column(0).to_pylist(), part.column(2).to_pylist(), texts, model.spellings(texts)):
+                    n = np.array([counts.get(word, -1) for word in (*words, END)])
+                    common = n >= 0
+                    own.append((len(n), int((n > 0).sum()), float(np.log10(n[common] + 0.1).sum()),
+                                float(np.log10(WHOLE * n[common] / max(total, 1) + (1 - WHOLE) * np.exp(spelt[common]) + 1e-300).sum())))
+                    others: dict[bytes, list[float]] = {}
+                    for k in np.flatnonzero(~common).tolist():
+                        others.setdefault(words[k], []).append(spelt[k])
+                    rare += [(_hash(word), row, len(found), learn, found) for word, found in others.items()]
+                names = ["word", "row", "n", "learn", "spellings", "id", "n_tokens", "known", "weight", "score"]
+                kinds = [pa.int64(), pa.int64(), pa.int64(), pa.bool_(), pa.list_(pa.float32()),
+                         part.schema.field(1).type, pa.int64(), pa.int64(), pa.float64(), pa.float64()]
+                n_own = [pa.array(x, kind) for x, kind in zip(zip(*own), kinds[6:])]
+                yield pa.RecordBatch.from_arrays([
+                    part.column(0), part.column(0), pa.array([0] * len(own)), part.column(2), pa.nulls(len(own), kinds[4]), part.column(1), *n_own],
+                    names=names)
+                for at in range(0, len(rare), 1 << 16):
+                    few = rare[at: at + (1 << 16)]
+                    yield pa.RecordBatch.from_arrays([*(pa.array(x, kind) for x, kind in zip(zip(*few), kinds)),
+                                                      *(pa.nulls(len(few), kind) for kind in kinds[5:])], names=names)
+
+    kind = rows.schema["id"].dataType.simpleString()
+    return rows.select("row", "id", "learn", "text").mapInArrow(
+        score, f"word long, row long, n long, learn boolean, spellings array<float>, id {kind}, "
+               "n_tokens long, known long, weight double, score double")
 
 
 def score_texts(docs: DataFrame, tokenizer_json: str, id_col: str = "doc_id", text_col: str = "text", folds: int = 10) -> DataFrame:
@@ -160,44 +179,27 @@ def score_texts(docs: DataFrame, tokenizer_json: str, id_col: str = "doc_id", te
 
     sample = sample_texts(docs, SAMPLE_TEXTS, id_col, text_col, folds)
     seen = Counter(word for text in sample for word in words_of(text))
-    common = {_hash(word): word for word, n in seen.items() if n > 1} | {_hash(END): END}
-
-    same = Window.partitionBy("word")
-    counted = _word_counts(rows.select("row", "learn", "text"), frozenset(common.values())).select(
-        "*", F.coalesce(F.sum(F.when(F.col("learn"), F.col("n"))).over(same), F.lit(0)).alias("c"),
-        (F.row_number().over(same.orderBy("row")) == 1).alias("first"))
-    whole = F.when(F.col("row").isNull(), F.col("word"))
-    summed = stored(counted.groupBy("row", whole.alias("word")).agg(
-        F.sum(F.col("n") * F.log10(F.col("c") + 0.1)).alias("weight"), F.sum(F.when(F.col("c") > 0, F.col("n")).otherwise(0)).alias("known"),
-        F.sum((F.col("first") & (F.col("c") > 0)).cast("long")).alias("distinct"), F.sum(F.when(F.col("learn"), F.col("n")).otherwise(0)).alias("learnt"),
-        F.sum((F.col("word") == F.col("row")).cast("long")).alias("copies"), F.max("c").alias("c")), "word-counts")
-    n_all, n_distinct = (x or 0 for x in summed.agg(F.sum("learnt"), F.sum("distinct")).first())
-    counts = {common[row.word]: row.c for row in summed.where("row is null").select("word", "c").collect()}
+    counts, n_all = _common_counts(rows.where("learn").select("text"), {word: _hash(word) for word, n in seen.items() if n > 1} | {END: _hash(END)})
 
     speller = Speller(tokenizer_json, sample)
     spelt = [np.append(speller.class_of[speller.spell(words_of(text))], speller.end) for text in sample]
-    model = TextModel(speller, attention.train(spelt, speller.prior), counts)
+    model = TextModel(speller, attention.train(spelt, speller.prior))
 
-    def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        weight = {word: (math.log10(counts.get(word, 0) + 0.1), counts.get(word, 0) > 0) for word in common.values()}
-        absent = (0.0, False)
-        for batch in batches:
-            for part in (batch.slice(at, 256) for at in range(0, batch.num_rows, 256)):
-                texts = [words_of(text) for text in part.column(3).to_pylist()]
-                found = [[weight.get(word, absent) for word in (*words, END)] for words in texts]
-                yield pa.RecordBatch.from_arrays([
-                    part.column(0), part.column(1), part.column(2), pa.array([len(f) for f in found]),
-                    pa.array([sum(k for _, k in f) for f in found]), pa.array([math.fsum(w for w, _ in f) for f in found]),
-                    pa.array(model.score(texts), pa.float64())],
-                    names=["row", "id", "learn", "n_tokens", "known_common", "weight_common", "score"])
-
-    kind = rows.schema["id"].dataType.simpleString()
-    scored = rows.select("row", "id", "learn", "text").mapInArrow(
-        score, f"row long, id {kind}, learn boolean, n_tokens long, known_common long, weight_common double, score double")
-    shares = summed.where("row is not null").select(
-        "row", (F.col("known") / F.col("copies")).cast("long").alias("known"), (F.col("weight") / F.col("copies")).alias("weight"))
+    same, is_word = Window.partitionBy("word"), F.col("n") > 0
+    counted = _scored_words(rows, model, counts, n_all).select(
+        "*", F.coalesce(F.sum(F.when(F.col("learn"), F.col("n"))).over(same), F.lit(0)).alias("c"),
+        (F.row_number().over(same.orderBy(F.desc("n"))) == 1).alias("first"))
+    mixed = F.aggregate("spellings", F.lit(0.0), lambda total, p: total + F.log10(
+        WHOLE * F.col("c") / max(n_all, 1) + (1 - WHOLE) * F.exp(p.cast("double")) + 1e-300))
+    summed = stored(counted.groupBy("row").agg(
+        F.first("id", ignorenulls=True).alias("id"), F.first("learn").alias("learn"), F.sum((~is_word).cast("long")).alias("copies"),
+        F.max("n_tokens").alias("n_tokens"), F.sum((is_word & F.col("first") & (F.col("c") > 0)).cast("long")).alias("distinct"),
+        F.sum(F.when(~is_word, F.col("known")).when(F.col("c") > 0, F.col("n")).otherwise(0)).alias("known"),
+        F.sum(F.when(is_word, F.col("n") * F.log10(F.col("c") + 0.1)).otherwise(F.col("weight"))).alias("weight"),
+        F.sum(F.when(is_word, mixed).otherwise(F.col("score"))).alias("score")), "word-scores")
+    n_distinct = (summed.agg(F.sum("distinct")).first()[0] or 0) + sum(n > 0 for n in counts.values())
     norm = math.log10(n_all + 0.1 * (n_distinct + 1))
-    return scored.join(shares, "row").select(
-        F.col("id").alias(id_col), (~F.col("learn")).alias("held_out"), "n_tokens", (F.col("known_common") + F.col("known")).alias("n_known"),
-        F.lit(n_all).cast("long").alias("train_tokens"),
-        (F.col("weight_common") + F.col("weight") - F.col("n_tokens") * norm).alias("base_score"), "score")
+    return summed.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(
+        F.col("id").alias(id_col), (~F.col("learn")).alias("held_out"), "n_tokens", (F.col("known") / F.col("copies")).cast("long").alias("n_known"),
+        F.lit(n_all).cast("long").alias("train_tokens"), (F.col("weight") / F.col("copies") - F.col("n_tokens") * norm).alias("base_score"),
+        (F.col("score") / F.col("copies")).alias("score"))

@@ -141,6 +141,15 @@ def test_language_scores_of_odd_rows(documents, tokenizer):
     assert all(np.isfinite(r.score) and r.score < 0 for r in rows)
 
 
+def test_every_word_has_its_share_of_the_corpus(documents, tokenizer, monkeypatch):
+    monkeypatch.setattr(language_model, "SAMPLE_TEXTS", 1)
+    rows = language_model.score_texts(documents([f"w{n % 40}qzxv" * 3 for n in range(400)]), tokenizer).collect()
+    for r in rows:
+        n = sum(not other.held_out and other.doc_id % 40 == r.doc_id % 40 for other in rows)
+        n_texts = r.train_tokens / 2
+        assert r.score >= np.log10(language_model.WHOLE * n / r.train_tokens) + np.log10(language_model.WHOLE * n_texts / r.train_tokens)
+
+
 def test_licenses(documents):
     notice = "x " * 50 + "Released under the MIT license. " + "y " * 9 + licenses.TEMPLATES["BSD"][0]
     rows = licenses.find_licenses(documents([None, "", notice, "Released under the old wall"])).orderBy("doc_id").collect()
