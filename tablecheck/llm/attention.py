@@ -6,13 +6,14 @@ predicts the next class at every place.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
 
 WINDOW = 48  # places a window holds
 CONTEXT = 16  # places at its start that an earlier window has scored
-EARLIER = np.tril(np.ones((WINDOW, WINDOW), dtype=np.float32))  # causal mask
+LATER = np.triu(np.full((WINDOW, WINDOW), -1e9, dtype=np.float32), 1)  # causal mask
 
 
 @dataclass
@@ -33,14 +34,23 @@ class Attention:
         return Attention(draw(classes + 1, width), 0.1 * draw(WINDOW, width), draw(width, width), draw(width, width),
                          draw(width, width), 0.1 * draw(width, classes), prior.astype(np.float32))
 
+    def weights(self) -> np.ndarray:
+        """All weights in a row."""
+        return np.concatenate([part.ravel() for part in vars(self).values()])
+
+    def with_weights(self, weights: np.ndarray) -> Attention:
+        parts = np.split(weights.astype(np.float32), np.cumsum([part.size for part in vars(self).values()])[:-1])
+        return Attention(*(new.reshape(old.shape) for new, old in zip(parts, vars(self).values())))
+
     def hidden(self, given: np.ndarray) -> tuple:
         """What is known at each place of a batch of windows, from that place and earlier ones."""
         x = self.embed[given] + self.place
         q, k, v = x @ self.query, x @ self.key, x @ self.value
         weight = q @ k.transpose(0, 2, 1)
         weight *= np.float32(x.shape[-1] ** -0.5)
-        np.exp(np.minimum(weight, 60, out=weight), out=weight)
-        weight *= EARLIER
+        weight += LATER
+        weight -= weight.max(axis=2, keepdims=True)
+        np.exp(weight, out=weight)
         weight /= weight.sum(axis=2, keepdims=True)
         return x + weight @ v, (x, q, k, v, weight)
 
@@ -49,21 +59,25 @@ class Attention:
         hidden, wanted = self.hidden(given)[0][:, CONTEXT:].reshape(-1, self.out.shape[0]), wanted[:, CONTEXT:].ravel()
         logits = hidden @ self.out
         logits += self.bias
+        logits -= logits.max(axis=1, keepdims=True)
         found = logits[np.arange(len(logits)), wanted]
-        np.exp(np.minimum(logits, 80, out=logits), out=logits)
+        np.exp(logits, out=logits)
         return (found - np.log(logits.sum(axis=1)))[wanted >= 0]
 
     def gradients(self, given: np.ndarray, wanted: np.ndarray) -> dict[str, np.ndarray]:
         """Of the mean loss over all places that aren't padding."""
         hidden, (x, q, k, v, weight) = self.hidden(given)
-        real = wanted >= 0
-        error = np.exp(np.minimum(hidden @ self.out + self.bias, 80))
-        error /= error.sum(axis=2, keepdims=True)
-        np.put_along_axis(error, np.maximum(wanted, 0)[..., None],
-                          np.take_along_axis(error, np.maximum(wanted, 0)[..., None], 2) - 1, 2)
-        error *= (real / max(real.sum(), 1)).astype(np.float32)[..., None]
         flat = lambda a: a.reshape(-1, a.shape[-1])
-        d_hidden = error @ self.out.T
+        real = np.flatnonzero(wanted.ravel() >= 0)
+        known = flat(hidden)[real]
+        error = known @ self.out
+        error += self.bias
+        error -= error.max(axis=1, keepdims=True)
+        np.exp(error, out=error)
+        error /= error.sum(axis=1, keepdims=True) * max(len(real), 1)
+        error[np.arange(len(real)), wanted.ravel()[real]] -= 1 / max(len(real), 1)
+        d_hidden = np.zeros_like(hidden)
+        flat(d_hidden)[real] = error @ self.out.T
         d_weight = d_hidden @ v.transpose(0, 2, 1)
         d_raw = weight * (d_weight - (d_weight * weight).sum(axis=2, keepdims=True)) * np.float32(x.shape[-1] ** -0.5)
         d_q, d_k, d_v = d_raw @ k, d_raw.transpose(0, 2, 1) @ q, weight.transpose(0, 2, 1) @ d_hidden
@@ -71,7 +85,7 @@ class Attention:
         embed = np.zeros_like(self.embed)
         np.add.at(embed, given.ravel(), flat(d_x))
         return {"embed": embed, "place": d_x.sum(axis=0), "query": flat(x).T @ flat(d_q), "key": flat(x).T @ flat(d_k),
-                "value": flat(x).T @ flat(d_v), "out": flat(hidden).T @ flat(error), "bias": flat(error).sum(axis=0)}
+                "value": flat(x).T @ flat(d_v), "out": known.T @ error, "bias": error.sum(axis=0)}
 
 
 def windows(classes: np.ndarray, start: int) -> tuple[np.ndarray, np.ndarray]:
@@ -84,6 +98,21 @@ def windows(classes: np.ndarray, start: int) -> tuple[np.ndarray, np.ndarray]:
     return padded[at + CONTEXT], np.where((at >= 0) & (at < len(classes)), padded[at + CONTEXT + 1], -1)
 
 
+class Adam:
+    """Steps down the slopes, at a pace of its own for each weight."""
+
+    def __init__(self):
+        self.moments, self.steps = {}, 0
+
+    def step(self, model: Attention, slopes: dict[str, np.ndarray], pace: float) -> None:
+        self.steps += 1
+        for name, slope in slopes.items():
+            mean, square = self.moments.get(name, (0, 0))
+            mean, square = 0.9 * mean + 0.1 * slope, 0.99 * square + 0.01 * slope**2
+            self.moments[name] = mean, square
+            getattr(model, name)[...] -= pace * (mean / (1 - 0.9**self.steps)) / (np.sqrt(square / (1 - 0.99**self.steps)) + 1e-8)
+
+
 def train(texts: list[np.ndarray], prior: np.ndarray, width: int = 32, steps: int = 800, batch: int = 32,
           rate: float = 0.03) -> Attention:
     """Fit to texts of classes by Adam, on windows drawn evenly; without texts, only ``prior`` counts."""
@@ -93,13 +122,22 @@ def train(texts: list[np.ndarray], prior: np.ndarray, width: int = 32, steps: in
         model.out[:] = 0
         return model
     given, wanted = (np.concatenate(side) for side in zip(*(windows(text, classes) for text in texts)))
-    pick, moments = np.random.default_rng(13), {}
+    pick, adam = np.random.default_rng(13), Adam()
     for step in range(1, steps + 1):
         chosen = pick.integers(0, len(given), batch)
-        pace = rate * min(1, step / 50) * (1 - 0.95 * step / steps)
-        for name, slope in model.gradients(given[chosen], wanted[chosen]).items():
-            mean, square = moments.get(name, (0, 0))
-            mean, square = 0.9 * mean + 0.1 * slope, 0.99 * square + 0.01 * slope**2
-            moments[name] = mean, square
-            getattr(model, name)[...] -= pace * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
+        adam.step(model, model.gradients(given[chosen], wanted[chosen]), rate * min(1, step / 50) * (1 - 0.95 * step / steps))
     return model
+
+
+def train_further(model: Attention, parts: Iterable[list[np.ndarray]], rate: float, batch: int = 32) -> int:
+    """Fit to every window of all texts once, a part at a time; returns the number of windows."""
+    pick, adam, seen = np.random.default_rng(17), Adam(), 0
+    for texts in parts:
+        given, wanted = (np.concatenate(side) for side in zip(*(windows(text, len(model.bias)) for text in texts)))
+        wanted[:, :CONTEXT] = -1  # an earlier window has taught them
+        order = pick.permutation(len(given))
+        for chosen in (order[at: at + batch] for at in range(0, len(order), batch)):
+            pace = rate * min(1, (adam.steps + 1) / 10) * len(chosen) / batch
+            adam.step(model, model.gradients(given[chosen], wanted[chosen]), pace)
+        seen += len(given)
+    return seen

@@ -7,7 +7,9 @@ is at each place, as both the baseline and the model need the count.
 
 The model mixes two ways to write a word: as a whole, by its share of the corpus, or
 spelt in subwords, each predicted from the ones before it by a small causal
-self-attention network (:mod:`tablecheck.llm.attention`).
+self-attention network (:mod:`tablecheck.llm.attention`).  The network starts from the
+sample and then learns from every training document: in each round, tasks fit it to their
+own documents, and the mean of their weights, by windows seen, enters the next round.
 """
 
 from __future__ import annotations
@@ -31,7 +33,9 @@ from tablecheck.llm.storage import stored
 
 END = b""  # ends each text; no word is empty
 SAMPLE_TEXTS = 2000
-CLASSES = 384
+CLASSES = 512
+ROUNDS = 8  # each has its own part of the training documents
+MERGERS = 16  # tasks that add up the weights of all others
 BATCH = 64  # windows scored at a time
 WHOLE = 0.5  # chance that a word is written as a whole
 
@@ -47,24 +51,30 @@ def _hash(word: bytes) -> int:
 class Speller:
     """Texts as subword ids, and ids as a bounded number of classes.
 
-    The most frequent ids have a class of their own, the others share one; the last
-    class ends a text.
+    The most frequent ids have a class of their own.  The others are dealt by frequency
+    to classes that occur about equally often; the last class ends a text.
     """
 
-    def __init__(self, tokenizer_json: str, texts: list[str], classes: int = CLASSES):
+    def __init__(self, tokenizer_json: str):
         self.path, self.encoder = tokenizer_json, load_encoder(tokenizer_json)
-        n_ids = self.encoder.n_vocab
-        self.opens = np.array([self._bytes(k).startswith(b" ") for k in range(n_ids)])
-        counts = sum((np.bincount(self.spell(words_of(text)), minlength=n_ids) for text in texts), np.zeros(n_ids, np.int64))
-        common = np.argsort(-counts, kind="stable")[: classes - 2]
-        self.end, self.class_of = classes - 1, np.full(n_ids, classes - 2)
-        self.class_of[common] = np.arange(classes - 2)
-        shared = self.class_of == classes - 2
-        self.within = np.where(shared, np.log((counts + 0.1) / (counts[shared].sum() + 0.1 * shared.sum())), 0)
+        self.opens = np.array([self._bytes(k).startswith(b" ") for k in range(self.encoder.n_vocab)])
+
+    def classify(self, counts: np.ndarray, n_texts: int, classes: int = CLASSES) -> None:
+        """Set the classes from the number of times each id occurs."""
+        order, alone = np.argsort(-counts, kind="stable"), 3 * classes // 4
+        smooth = counts + 0.1
+        below = np.cumsum(smooth[order[alone:]])
+        self.end, self.class_of = classes - 1, np.arange(len(counts))
+        self.class_of[order[:alone]] = np.arange(alone)
+        self.class_of[order[alone:]] = alone + np.minimum(below / below[-1] * (classes - 1 - alone), classes - 2 - alone).astype(int)
+        self.within = np.log(smooth / np.bincount(self.class_of, smooth, classes)[self.class_of])
         by_class = np.bincount(self.class_of, counts, classes)
-        by_class[self.end] = len(texts)
+        by_class[self.end] = n_texts
         self.prior = np.log((by_class + 1) / (by_class.sum() + classes))
 
+    def classes(self, words: list[bytes]) -> np.ndarray:
+        return np.append(self.class_of[self.spell(words)], self.end)
+
     def _bytes(self, token: int) -> bytes:
         try:
             return self.encoder.decode_single_token_bytes(token)
@@ -110,21 +120,66 @@ class TextModel:
         return out
 
 
-def _common_counts(texts: DataFrame, common: dict[bytes, int]) -> tuple[dict[bytes, int], int]:
-    """How often each common word occurs in the column ``text``, and the number of all words and ends."""
+def _corpus_counts(texts: DataFrame, common: dict[bytes, int], speller: Speller) -> tuple[dict[bytes, int], int, np.ndarray]:
+    """How often each common word occurs in the column ``text``, the number of all words and ends, and that of each subword."""
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen, total = Counter(), 0
+        seen, known, subwords = Counter(), Counter(), np.zeros(len(speller.opens), np.int64)
+
+        def spell() -> None:
+            words = [word for word in seen if word != END]
+            if words:
+                ids, starts = speller.starts(speller.spell(words), words)
+                times = np.repeat([seen[word] for word in words], np.diff(np.append(starts, len(ids))))
+                np.add.at(subwords, ids, times)
+            known.update({word: n for word, n in seen.items() if word in common})
+            known[None] += sum(seen.values())
+            seen.clear()
+
         for batch in batches:
             for text in batch.column(0).to_pylist():
-                words = words_of(text)
-                total += len(words) + 1
-                seen.update(word for word in words if word in common)
+                seen.update(words_of(text))
                 seen[END] += 1
-        yield pa.RecordBatch.from_arrays([pa.array([None, *map(common.get, seen)], pa.int64()), pa.array([total, *seen.values()])],
-                                         names=["word", "n"])
-
-    found = {row.word: row.n for row in texts.mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")).collect()}
-    return {word: found.get(key, 0) for word, key in common.items()}, found.get(None, 0)
+                if len(seen) > 1 << 17:
+                    spell()
+        spell()
+        used = np.flatnonzero(subwords)
+        yield pa.RecordBatch.from_arrays([
+            pa.array([*map(common.get, known), *[None] * len(used)], pa.int64()), pa.array([*[None] * len(known), *used.tolist()], pa.int64()),
+            pa.array([*known.values(), *subwords[used].tolist()], pa.int64())], names=["word", "subword", "n"])
+
+    found = texts.mapInArrow(count, "word long, subword long, n long").groupBy("word", "subword").agg(F.sum("n").alias("n")).collect()
+    words, subwords = {row.word: row.n for row in found if row.subword is None}, np.zeros(len(speller.opens), np.int64)
+    for row in found:
+        if row.subword is not None:
+            subwords[row.subword] = row.n
+    return {word: words.get(key, 0) for word, key in common.items()}, words.get(None, 0), subwords
+
+
+def _learn_from_all(texts: DataFrame, speller: Speller, network: attention.Attention) -> attention.Attention:
+    """``network`` fitted further to every row of the columns ``row`` and ``text``."""
+    def add(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        n, total = 0, 0
+        for batch in batches:
+            for seen, weights in zip(*(column.to_pylist() for column in batch.columns)):
+                n, total = n + seen, total + np.frombuffer(weights)
+        if n:
+            yield pa.RecordBatch.from_arrays([pa.array([n]), pa.array([total.tobytes()])], names=["n", "weights"])
+
+    for k in range(ROUNDS):
+        def learn(batches: Iterable[pa.RecordBatch], start: np.ndarray = network.weights(), rate: float = 0.01 * (1 - k / ROUNDS)) -> Iterator[pa.RecordBatch]:
+            own = network.with_weights(start)
+            parts = ([speller.classes(words_of(text)) for text in batch.column(0).slice(at, 256).to_pylist()]
+                     for batch in batches for at in range(0, batch.num_rows, 256))
+            n = attention.train_further(own, parts, rate)
+            if n:
+                yield pa.RecordBatch.from_arrays([pa.array([n]), pa.array([(n * own.weights().astype(np.float64)).tobytes()])], names=["n", "weights"])
+
+        kind = "n long, weights binary"
+        learnt = texts.where(F.pmod("row", F.lit(ROUNDS)) == k).select("text").mapInArrow(learn, kind)
+        sums = learnt.repartition(MERGERS).mapInArrow(add, kind).collect()
+        if sums:
+            network = network.with_weights(sum(np.frombuffer(row.weights) for row in sums) / sum(row.n for row in sums))
+    return network
 
 
 def _scored_words(rows: DataFrame, model: TextModel, counts: dict[bytes, int], total: int) -> DataFrame:
@@ -179,11 +234,12 @@ def score_texts(docs: DataFrame, tokenizer_json: str, id_col: str = "doc_id", te
 
     sample = sample_texts(docs, SAMPLE_TEXTS, id_col, text_col, folds)
     seen = Counter(word for text in sample for word in words_of(text))
-    counts, n_all = _common_counts(rows.where("learn").select("text"), {word: _hash(word) for word, n in seen.items() if n > 1} | {END: _hash(END)})
-
-    speller = Speller(tokenizer_json, sample)
-    spelt = [np.append(speller.class_of[speller.spell(words_of(text))], speller.end) for text in sample]
-    model = TextModel(speller, attention.train(spelt, speller.prior))
+    common = {word: _hash(word) for word, n in seen.items() if n > 1} | {END: _hash(END)}
+    training, speller = rows.where("learn").select("row", "text"), Speller(tokenizer_json)
+    counts, n_all, subwords = _corpus_counts(training.select("text"), common, speller)
+    speller.classify(subwords, counts[END])
+    network = attention.train([speller.classes(words_of(text)) for text in sample], speller.prior)
+    model = TextModel(speller, _learn_from_all(training, speller, network))
 
     same, is_word = Window.partitionBy("word"), F.col("n") > 0
     counted = _scored_words(rows, model, counts, n_all).select(

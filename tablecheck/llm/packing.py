@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +29,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 RUN_TOKENS = 1 << 25
 
 
+@lru_cache(maxsize=4)
 def load_encoder(tokenizer_json: str):
     """An encoder for a byte-level BPE vocabulary stored as a ``tokenizers`` JSON file.
 

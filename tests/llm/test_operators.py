@@ -150,6 +150,17 @@ def test_every_word_has_its_share_of_the_corpus(documents, tokenizer, monkeypatc
         assert r.score >= np.log10(language_model.WHOLE * n / r.train_tokens) + np.log10(language_model.WHOLE * n_texts / r.train_tokens)
 
 
+def test_network_learns_from_all_texts(documents, tokenizer):
+    follows, pick = dict(zip("abcdefgh", "hgfedcba")), np.random.default_rng(3)
+    texts = [" ".join(c + " " + follows[c] for c in pick.choice(list(follows), 100)) for _ in range(1500)]
+    speller, ids = language_model.Speller(tokenizer), documents(texts).selectExpr("doc_id as row", "text").coalesce(2)
+    speller.classify(np.bincount(speller.spell(texts[0].encode().split()), minlength=len(speller.opens)), 1)
+    start = attention.Attention.fresh(len(speller.prior), 32, speller.prior)
+    given, wanted = attention.windows(speller.classes(texts[1].encode().split()), speller.end + 1)
+    before, after = (network.score(given, wanted).mean() for network in (start, language_model._learn_from_all(ids, speller, start)))
+    assert after > before + 0.3
+
+
 def test_licenses(documents):
     notice = "x " * 50 + "Released under the MIT license. " + "y " * 9 + licenses.TEMPLATES["BSD"][0]
     rows = licenses.find_licenses(documents([None, "", notice, "Released under the old wall"])).orderBy("doc_id").collect()
