@@ -13,8 +13,9 @@ first, so nothing is shuffled and no state outgrows a run.
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +29,10 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 #: Tokens that a task holds while it packs them: about 130 MB.
 RUN_TOKENS = 1 << 25
 
+#: White-space characters in a row that make a text one for the slower encoder.
+LONG_BLANK = 10_000
+BLANK = re.compile(rf"\s{{{LONG_BLANK}}}")
+
 
 @lru_cache(maxsize=4)
 def load_encoder(tokenizer_json: str):
@@ -48,6 +53,30 @@ def load_encoder(tokenizer_json: str):
     return tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
+class TextEncoder:
+    """Token ids of texts, as the ``tokenizers`` library gives them.
+
+    The faster encoder takes all texts but two kinds: those that hold an added token, which
+    has an id of its own, and those with more white space in a row than its pattern can split.
+    """
+
+    def __init__(self, tokenizer_json: str):
+        self.path, self.fast = tokenizer_json, load_encoder(tokenizer_json)
+        with open(tokenizer_json, encoding="utf-8") as file:
+            self.added = [token["content"] for token in json.load(file).get("added_tokens", ())]
+
+    @cached_property
+    def exact(self):
+        from tokenizers import Tokenizer
+
+        return Tokenizer.from_file(self.path)
+
+    def encode(self, text: str) -> list[int]:
+        if any(token in text for token in self.added) or len(text) >= LONG_BLANK and BLANK.search(text):
+            return self.exact.encode(text, add_special_tokens=False).ids
+        return self.fast.encode_ordinary(text)
+
+
 class GapCounts:
     """Open sequences by gap, and the sum-of-squares choice among them."""
 
@@ -107,7 +136,7 @@ def pack_documents(docs: DataFrame, tokenizer_json: str, capacity: int = 1024, e
     an empty table gives no rows.  Other columns of ``docs`` are left out.
     """
     def pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = load_encoder(tokenizer_json)
+        encoder = TextEncoder(tokenizer_json)
         base, runs = TaskContext.get().partitionId() << 40, 0
 
         def packed(ids: list, tokens: list[np.ndarray], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
@@ -130,7 +159,7 @@ def pack_documents(docs: DataFrame, tokenizer_json: str, capacity: int = 1024, e
         for batch in batches:
             schema = batch.schema
             for key, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                encoded = encoder.encode_ordinary(text or "")
+                encoded = encoder.encode(text or "")
                 encoded.append(end_token)
                 ids.append(key)
                 tokens.append(np.array(encoded, dtype="<u4"))

@@ -7,6 +7,7 @@ import os
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from tablecheck.llm import (
     attention,
@@ -96,6 +97,15 @@ def test_packing_is_gapless_and_whole(documents, tokenizer):
     assert np.frombuffer(joined, "<u4").tolist() == [*encoder.encode_ordinary(PROSE * 20), 2]
 
 
+def test_packed_ids_equal_the_tokenizers_library(documents, tokenizer):
+    # Made up for the test: an end marker inside a text, and white space beyond what a splitting pattern can step through.
+    texts = ["One.<|endoftext|>Two.", "a" + " " * 1_100_000 + "b", "a" + "\n\u00a0" * 600_000 + "b", PROSE]
+    exact = Tokenizer.from_file(tokenizer)
+    rows = packing.pack_documents(documents(texts), tokenizer, capacity=1 << 21).orderBy("doc_id").collect()
+    for row, text in zip(rows, texts, strict=True):
+        assert np.frombuffer(row.token_ids, "<u4").tolist() == [*exact.encode(text, add_special_tokens=False).ids, 2]
+
+
 def test_toxicity_finds_the_sentence(documents):
     clean = [f"The day number {n} was fine. We went home." for n in range(60)]
     toxic = [f"The day number {n} was fine. You are a fool. We went home." for n in range(60)]  # made up for the test
