@@ -175,3 +175,20 @@ def test_licenses(documents):
     notice = "x " * 50 + "Released under the MIT license. " + "y " * 9 + licenses.TEMPLATES["BSD"][0]
     rows = licenses.find_licenses(documents([None, "", notice, "Released under the old wall"])).orderBy("doc_id").collect()
     assert [[(m.license, m.start) for m in r.licenses] for r in rows] == [[], [], [("MIT", 50), ("BSD", 64)], []]
+
+
+@pytest.mark.parametrize(("text", "name"), [
+    ("This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as "
+     "published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.", "GPL-3.0"),
+    ("This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as "
+     "published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.", "AGPL-3.0"),
+    ("This work is licensed under the GNU General Public License, version 2", "GPL-2.0"),
+    ("This work is licensed under the GNU General Public License, version 7", None),
+    ("It is licensed under the MIT License.", "MIT"),
+    ("This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.", "CC-BY-SA-4.0"),
+    ("Licensed under CC BY 4.0", "CC-BY-4.0"),
+    ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.", "MPL-2.0"),
+])
+def test_licenses_and_versions_are_told_apart(text, name):
+    found = licenses.Templates(licenses.TEMPLATES, 0.8).find("word " * 30 + text + " other" * 30)
+    assert [match["license"] for match in found] == [name] * bool(name)
