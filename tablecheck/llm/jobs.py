@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tablecheck.llm import (
     decontamination,
+    exact_copies,
     language_model,
     licenses,
     packing,
@@ -110,3 +111,8 @@ def scan_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which documents carry a license notice, which one, and where?"""
     found = licenses.find_licenses(table(spark, tables_dir, "documents"))
     return found.select("doc_id", F.array_sort(F.array_distinct("licenses.license")).alias("names"), "licenses")
+
+
+def find_exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which documents hold the same text, white space aside, and which of them stays?"""
+    return exact_copies.find_copies(table(spark, tables_dir, "documents"))
