@@ -6,12 +6,14 @@ derives short, comparable columns from the operator's output.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablecheck.llm import (
+    centroids,
     decontamination,
     exact_copies,
     language_model,
@@ -116,3 +118,13 @@ def scan_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
 def find_exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which documents hold the same text, white space aside, and which of them stays?"""
     return exact_copies.find_copies(table(spark, tables_dir, "documents"))
+
+
+def cluster_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which of eight clusters is each embedding in, and how tight are the clusters?"""
+    found = centroids.cluster_vectors(table(spark, tables_dir, "embeddings"))
+    digests = [hashlib.sha256(",".join(map(str, centroid)).encode()).hexdigest() for centroid in found.centroids.tolist()]
+    of_cluster = lambda values, kind: F.get(F.array(*map(F.lit, values)).cast(f"array<{kind}>"), F.col("cluster"))
+    return found.members().select(
+        "vec_id", "cluster", "distance", of_cluster(found.inertia, "bigint").alias("cluster_inertia"),
+        F.lit(sum(found.inertia)).cast("long").alias("inertia"), of_cluster(digests, "string").alias("centroid_sha256"))
