@@ -14,8 +14,9 @@ Two modes:
   per-key and per-value tallies, never by forming the m x n pairs, and are all
   zero when the two tables are equal bags.
 
-Columns match by name ignoring case, and the values of the two sides are cast
-to one common type per column first.  When the compared columns are inferred,
+Columns match by name ignoring case, and values of different types compare by
+value: text that reads as the other side's type counts as that value, and other
+text equals nothing (see :mod:`tablecheck.functions.cells`).  When the compared columns are inferred,
 a column found on one side only is reported as failing in every row of that
 side.
 """
@@ -29,7 +30,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tablecheck.functions.align import common_type, fresh_name, resolve_columns
+from tablecheck.functions.align import fresh_name, resolve_columns
+from tablecheck.functions.cells import comparable, kind_of
 from tablecheck.functions.text import as_text, comparable_text
 from tablecheck.operators.ranking import rank_within_groups
 from tablecheck.operators.setops import expand_copies, signed_counts
@@ -52,8 +54,8 @@ def align_pair(
     """Select keys and values from both sides under the source's spelling.
 
     Names match ignoring case.  Without ``values``, every non-key column the two
-    sides share is compared.  Each column is cast to the common type of its two
-    sides, so both sides end with identical schemas.
+    sides share is compared.  Each column is brought to a form in which its two
+    sides compare by value, so both sides end with identical schemas.
     """
     src_keys = resolve_columns(source, keys)
     if values is None:
@@ -67,9 +69,9 @@ def align_pair(
     tgt_types = {f.name: f.dataType for f in target.schema.fields}
     src_cols, tgt_cols = [], []
     for name, tname in zip(names, tgt_names):
-        dtype = common_type(src_types[name], tgt_types[tname])
-        src_cols.append(F.col(f"`{name}`").cast(dtype).alias(name))
-        tgt_cols.append(F.col(f"`{tname}`").cast(dtype).alias(name))
+        own, other = src_types[name], tgt_types[tname]
+        src_cols.append(comparable(F.col(f"`{name}`"), own, other).alias(name))
+        tgt_cols.append(comparable(F.col(f"`{tname}`"), other, own).alias(name))
     return source.select(*src_cols), target.select(*tgt_cols), src_keys, src_values
 
 
@@ -104,6 +106,10 @@ class Comparison:
         self._paired: DataFrame | None = None
         self.one_sided: list[tuple[str, DataFrame]] = []
 
+    def _shown(self, col: Column, name: str) -> Column:
+        """A key or value as reports show it: with its own type where both sides have one."""
+        return as_text(col, self._types[name]) if kind_of(self._types[name]) else col
+
     # -- whole-row difference -------------------------------------------------
     def row_difference(self) -> DataFrame:
         """Distinct rows whose copies differ, with ``weight`` = source - target copies.
@@ -183,7 +189,7 @@ class Comparison:
             for i, v in enumerate(self.values)
         ])
         exploded = pairs.select(
-            *[F.col("key").getField(k).alias(k) for k in self.keys],
+            *[self._shown(F.col("key").getField(k), k).alias(k) for k in self.keys],
             kind.alias("kind"),
             F.inline(F.filter(cells, lambda c: c["failed"])),
         )
@@ -224,7 +230,7 @@ class Comparison:
         ]
         wide = parts[0].unionByName(parts[1]).unionByName(parts[2]).groupBy(here).agg(*[F.sum(c).alias(c) for _, c in names])
         return wide.select(here, F.inline(_count_entries(names))).select(
-            here, "column_name", "failed_count", status_of(F.col("failed_count")).alias("status"))
+            self._shown(here, group).alias(group), "column_name", "failed_count", status_of(F.col("failed_count")).alias("status"))
 
     # -- strict mode ----------------------------------------------------------
     def _gate(self, df: DataFrame) -> DataFrame:
@@ -337,7 +343,7 @@ class Comparison:
                              (F.col("ms") * F.col("nt")).alias("copies"))
         counted = pairs.unionByName(lone_s).unionByName(lone_t)
         result = expand_copies(counted, "copies").select(
-            *[F.col(self._k).getField(k).alias(k) for k in self.keys], "column_name", "source_value", "target_value")
+            *[self._shown(F.col(self._k).getField(k), k).alias(k) for k in self.keys], "column_name", "source_value", "target_value")
         return self._gate(result)
 
     # -- explanations ---------------------------------------------------------
@@ -356,9 +362,9 @@ class Comparison:
         joined = src.join(tgt, on=vals, how="inner").where(~(F.col("sk") == F.col("tk")))
         joined = joined.withColumn("copies", F.col("ns") * F.col("nt"))
         return expand_copies(joined, "copies").select(
-            *[F.col("sk").getField(k).alias(f"source_{k}") for k in self.keys],
-            *[F.col("tk").getField(k).alias(f"target_{k}") for k in self.keys],
-            *[F.col(vals).getField(v).alias(v) for v in self.values],
+            *[self._shown(F.col("sk").getField(k), k).alias(f"source_{k}") for k in self.keys],
+            *[self._shown(F.col("tk").getField(k), k).alias(f"target_{k}") for k in self.keys],
+            *[self._shown(F.col(vals).getField(v), v).alias(v) for v in self.values],
         )
 
 
