@@ -24,20 +24,24 @@ from pyspark.sql.streaming import StreamingQuery
 from tablecheck.functions.nulls import is_null_like
 from tablecheck.plans.contacts import CONTACT_COLUMNS, CONTACT_SCHEMA, PLACEHOLDER_ID
 from tablecheck.plans.landing import landing_day_of
-from tablecheck.sources.files import NO_NULL_TOKEN
+from tablecheck.sources.files import csv_options, white_space_rows
 
 CONTACT_FIELD_COUNT = len(CONTACT_COLUMNS)
 _QUOTED = r'"[^"]*(?:""[^"]*)*"'
 
 
 def landing_file_stream(spark: SparkSession, landing_glob: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Streaming rows of landing CSV files, parsed like the batch landing reader, with landing_day."""
-    reader = (spark.readStream.schema(CONTACT_SCHEMA).option("header", True).option("sep", ",")
-              .option("mode", "PERMISSIVE").option("nullValue", NO_NULL_TOKEN).option("escape", '"'))
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = reader.csv(landing_glob)
-    return stream.select(*CONTACT_COLUMNS, landing_day_of(F.col("_metadata.file_path")).alias("landing_day"))
+    """Streaming rows of landing CSV files, parsed like the batch landing reader, with landing_day.
+
+    Two sources read the files: one for rows of data, one for lines of white space, which
+    the first leaves out.  Each keeps its own record of files in the checkpoint.
+    """
+    limit = {"maxFilesPerTrigger": max_files_per_trigger} if max_files_per_trigger else {}
+    day = landing_day_of(F.col("_metadata.file_path"))
+    rows = spark.readStream.schema(CONTACT_SCHEMA).options(**csv_options(), header=True, **limit).csv(landing_glob)
+    lines = spark.readStream.options(**limit).text(landing_glob)
+    return rows.select(*CONTACT_COLUMNS, day.alias("landing_day")).unionAll(
+        white_space_rows(lines, CONTACT_SCHEMA, keep={"landing_day": day}))
 
 
 def start_landing_to_raw(

@@ -37,6 +37,16 @@ def test_csv_declared_keeps_partial_rows(spark, scratch):
     assert inferred.columns == ["a", "b", "c"]
 
 
+def test_csv_lines_of_white_space_give_rows(spark, scratch):
+    os.makedirs(f"{scratch}/in")
+    with open(f"{scratch}/in/a.csv", "w", encoding="utf-8") as fh:
+        fh.write("a,b\n  \nx,1\n\n \t\n")
+    back = files.read_csv(spark, f"{scratch}/in", schema="a string, b int", file_col="file")
+    assert bag((r.a, r.b, os.path.basename(r.file)) for r in back.collect()) == bag([("  ", None, "a.csv"), ("x", 1, "a.csv"), (" \t", None, "a.csv")])
+    typed = files.read_csv(spark, f"{scratch}/in", schema="a int, b int")
+    assert bag(typed.collect()) == bag([(None, None), (None, 1), (None, None)])
+
+
 def test_numbered_lines_across_file_blocks(spark, scratch):
     os.makedirs(f"{scratch}/lines")
     for name, count in (("one.jsonl", 3000), ("two.jsonl", 5)):
@@ -179,7 +189,7 @@ def test_suite_stores_and_raises(spark, scratch):
 def test_landing_stream_is_exactly_once_across_restart(spark, scratch):
     landing = f"{scratch}/landing"
     header = "Identifier,Surname,given_name,middle_initial,suffix,Primary_street_number,primary_street_name,city,state,zipcode,Primary_street_number_prev,primary_street_name_prev,city_prev,state_prev,zipcode_prev,Email,Phone,birthmonth"
-    days = {"20260101": ["000000001,A,,,,1,St,C,ST,1,,,,,,a@x,1,1", "000000002,B"], "20260102": ['"000000003",C,,,,2,St,C,ST,2,,,,,,c@x,2,13']}
+    days = {"20260101": ["000000001,A,,,,1,St,C,ST,1,,,,,,a@x,1,1", "000000002,B", "   "], "20260102": ['"000000003",C,,,,2,St,C,ST,2,,,,,,c@x,2,13']}
     batches = {dt.date(2026, 1, 1): (11, dt.datetime(2026, 1, 1, 6)), dt.date(2026, 1, 2): (12, dt.datetime(2026, 1, 2, 6))}
     raw, ckpt = f"{scratch}/raw", f"{scratch}/ckpt"
     for day, lines in days.items():
@@ -189,4 +199,4 @@ def test_landing_stream_is_exactly_once_across_restart(spark, scratch):
         start_landing_to_raw(spark, f"{landing}/*/*.csv", raw, ckpt, batches).awaitTermination()
     start_landing_to_raw(spark, f"{landing}/*/*.csv", raw, ckpt, batches).awaitTermination()
     got = sorted((r.Identifier, r.batch_id) for r in spark.read.parquet(raw).collect())
-    assert got == [("000000001", 11), ("000000002", 11), ("000000003", 12)]
+    assert got == [("   ", 11), ("000000001", 11), ("000000002", 11), ("000000003", 12)]
