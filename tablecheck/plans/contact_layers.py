@@ -16,7 +16,7 @@ from tablecheck.operators import quality
 from tablecheck.operators.compare import status_of
 from tablecheck.operators.history import latest_versions, stamp_batch
 from tablecheck.plans.contacts import DEFAULT_BATCH, PLACEHOLDER_ID, RAW_COLUMNS, raw
-from tablecheck.plans.layers import FileSink, JdbcSink, fan_out, merge_latest, promote, read_sink
+from tablecheck.plans.layers import FileSink, JdbcSink, VersionedSink, fan_out, merge_latest, promote, read_sink
 from tablecheck.plans.suite import SuiteSpec, run_checks, store_results
 from tablecheck.session import local_path, scratch_path
 from tablecheck.sources.jdbc import ConnectionProfile, embedded_derby_profile
@@ -36,12 +36,12 @@ def write_fanout(spark: SparkSession, tables_dir: str, batch_id: int = DEFAULT_B
                  load_time: dt.datetime = FANOUT_AT, profile: ConnectionProfile | None = None) -> DataFrame:
     """Write one stamped batch to a Parquet folder and a database table; report both sinks."""
     batch = stamp_batch(raw(spark, tables_dir).where(F.col("batch_id") == batch_id), batch_id, load_time).select(*RAW_COLUMNS)
-    sinks = [FileSink(scratch_path(spark, "fanout")), JdbcSink(_database(spark, profile), "CONTACT_BATCH")]
+    sinks = [FileSink(scratch_path(spark, "fanout")), JdbcSink(_database(spark, profile), "CONTACT_BATCH", partition_column="Phone")]
     return fan_out(batch, sinks, "overwrite")
 
 
 def bronze_sinks(spark: SparkSession, profile: ConnectionProfile | None = None) -> list:
-    return [FileSink(scratch_path(spark, "bronze")), JdbcSink(_database(spark, profile), "CONTACT_BRONZE")]
+    return [VersionedSink(scratch_path(spark, "bronze")), JdbcSink(_database(spark, profile), "CONTACT_BRONZE", partition_column="Phone")]
 
 
 def promote_contacts_bronze(spark: SparkSession, tables_dir: str, batch_id: int = DEFAULT_BATCH,
@@ -58,7 +58,7 @@ def promote_contacts_silver(spark: SparkSession, tables_dir: str, batch_id: int
     """Promote batch ``batch_id`` to bronze, then bronze to silver; return silver read back."""
     database = _database(spark, profile)
     bronze = promote_contacts_bronze(spark, tables_dir, batch_id, bronze_at, database)
-    sinks = [FileSink(scratch_path(spark, "silver")), JdbcSink(database, "CONTACT_SILVER")]
+    sinks = [VersionedSink(scratch_path(spark, "silver")), JdbcSink(database, "CONTACT_SILVER", partition_column="Phone")]
     promote(bronze, batch_id, silver_at, sinks)
     return read_sink(spark, sinks[0])
 

@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from tablecheck.operators import history, quality, sketches
 from tablecheck.operators.compare import column_pair_status
+from tablecheck.plans.layers import VersionedSink, publish, read_sink
 from tablecheck.plans.tables import table
 from tablecheck.session import scratch_path
-from tablecheck.sources.files import overwrite_parquet
 
 # The 18 contact columns of a landing file, in file order, with their types.
 CONTACT_SCHEMA = (
@@ -85,15 +85,17 @@ def build_contact_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.version_periods(raw(spark, tables_dir).select(*RAW_COLUMNS), "Identifier", [PLACEHOLDER_ID])
 
 
-def remove_repeated_loads(spark: SparkSession, tables_dir: str, repaired_path: str | None = None) -> DataFrame:
-    """The raw layer with every delivered row once per batch, as first loaded.
+def remove_repeated_loads(spark: SparkSession, tables_dir: str, layer: VersionedSink | None = None) -> DataFrame:
+    """The raw layer after its repair: every delivered row once per batch, as first loaded.
 
-    The repaired layer is written to a folder of its own, and the old one stays as it
-    is, so a job that stops midway loses nothing; readers move to the new folder.
+    The repaired rows replace those of ``layer``, which is first filled from the raw table
+    unless it is given.  Until they are complete, readers see the old ones.
     """
-    path = repaired_path or scratch_path(spark, "raw-repaired")
-    overwrite_parquet(history.without_repeated_loads(raw(spark, tables_dir).select(*RAW_COLUMNS)), path)
-    return spark.read.parquet(path)
+    if layer is None:
+        layer = VersionedSink(scratch_path(spark, "raw-layer"))
+        publish(raw(spark, tables_dir).select(*RAW_COLUMNS), layer)
+    publish(history.without_repeated_loads(read_sink(spark, layer)), layer)
+    return read_sink(spark, layer)
 
 
 def check_late_rows(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ never appear in a profile's repr, in results or in error messages raised here.
 Tables and the results of user queries are read in parallel ranges of a column;
 Spark's first range also holds the rows whose column is NULL, so no row is lost.
 
-:func:`append_batch` and :func:`replace_table` can be stopped at any point and run again.
+:func:`append_batch`, :func:`replace_batch` and :func:`replace_table` can be stopped at any point and run again.
 Spark's tasks fill a staging table, and the database then moves its rows in one transaction,
 so other readers see all of them or none.
 """
@@ -202,12 +202,21 @@ def append_batch(df: DataFrame, profile: ConnectionProfile, table: str, batch: s
     return True
 
 
-def replace_table(df: DataFrame, profile: ConnectionProfile, table: str) -> None:
-    """Replace a database table's rows by ``df``; until the new ones are complete, the old ones stay."""
+def _replace(df: DataFrame, profile: ConnectionProfile, table: str, where: str = "") -> None:
     if _reads_table(df, table):
         raise ValueError(f"refusing to overwrite table {table}: the written data reads from it")
     staged = _stage(df, profile, table)
     with _transaction(df.sparkSession, profile) as connection:
-        _update(connection, f"DELETE FROM {table}")
+        _update(connection, f"DELETE FROM {table}{where}")
         _move_staged(connection, df, staged, table)
         _update(connection, f"DROP TABLE {staged}")
+
+
+def replace_batch(df: DataFrame, profile: ConnectionProfile, table: str, column: str, batch: int) -> None:
+    """Put ``df`` in the place of a table's rows whose ``column`` is ``batch``, all at once."""
+    _replace(df, profile, table, f' WHERE "{column}" = {int(batch)}')
+
+
+def replace_table(df: DataFrame, profile: ConnectionProfile, table: str) -> None:
+    """Replace a database table's rows by ``df``; until the new ones are complete, the old ones stay."""
+    _replace(df, profile, table)
