@@ -42,6 +42,12 @@ class ConnectionProfile:
             opts["password"] = self.password
         return opts
 
+    def hide(self, text: str) -> str:
+        """``text`` with the profile's password and URL left out, for messages and logs."""
+        for secret in (self.password, self.url):
+            text = text.replace(secret, "***") if secret else text
+        return re.sub(r"(?i)(password|pwd)=[^;&\s]+", r"\1=***", text)
+
     def __repr__(self) -> str:
         return f"ConnectionProfile(name={self.name!r}, driver={self.driver!r})"
 
