@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablecheck.llm import decontamination, jobs, packing, repeated_text, simhash, toxicity
-from tablecheck.llm.storage import stored
+from tablecheck.llm.storage import checkpointed, stored
 from tablecheck.plans.tables import table
 
 
@@ -23,12 +23,18 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each group of near duplicates: the one with the smallest id.
 
-    Of rows that repeat an id one stays; rows without an id can't be told apart and all stay.
+    Rows are told apart by id and text, so different texts under one id are different
+    documents.  A missing id comes last; null and empty texts are near duplicates of each
+    other; of rows that are equal in id and text one stays.
     """
-    groups = simhash.near_duplicates(docs)
-    others = groups.where(F.col("component_id") != F.col("doc_id")).select("doc_id").distinct()
-    named = docs.where(F.col("doc_id").isNotNull()).join(others, "doc_id", "left_anti").dropDuplicates(["doc_id"])
-    return named.select(docs.columns).unionByName(docs.where(F.col("doc_id").isNull()))
+    text = F.coalesce("text", F.lit(""))
+    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64(F.lit(0), text).alias("a"), F.xxhash64(F.lit(1), text).alias("b"))
+    keyed = docs.withColumn("__row", row)
+    groups = simhash.near_duplicates(keyed, id_col="__row")
+    kept = (F.min("component_id") == F.col("__row")).alias("kept")
+    marks = checkpointed(groups.groupBy("__row").agg(kept, F.count("*").alias("n")).where("not kept or n > 1"))
+    repeated = keyed.join(marks.where("kept"), "__row", "left_semi").dropDuplicates(["__row"])
+    return keyed.join(marks, "__row", "left_anti").unionByName(repeated).select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -100,7 +100,7 @@ def train(rows: np.ndarray, labels: np.ndarray, n_trees: int = 80, depth: int =
 
 
 def train_on_texts(texts: list[str], labels: list[int]) -> Trees:
-    rows = np.array([statistics(text) for text in texts], dtype=float).reshape(len(texts), -1)
+    rows = np.array([statistics(text) for text in texts], dtype=float).reshape(-1, len(statistics("")))
     return train(rows, np.array(labels, dtype=float))
 
 
