@@ -9,11 +9,14 @@ reduce to one row per contact leave it out, and every grouping on
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablecheck.operators import history, quality, sketches
 from tablecheck.operators.compare import column_pair_status
+from tablecheck.plans.growth import check_new_batches
 from tablecheck.plans.layers import VersionedSink, publish, read_sink
 from tablecheck.plans.tables import table
 from tablecheck.session import scratch_path
@@ -118,6 +121,13 @@ def profile_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.profile_columns(raw(spark, tables_dir).select(*RAW_COLUMNS))
 
 
+def check_growing_raw(spark: SparkSession, tables_dir: str, results_path: str | None = None, state_path: str | None = None) -> DataFrame:
+    """How good was the raw layer after each batch?  Batches checked before aren't read again."""
+    figures = check_new_batches(raw(spark, tables_dir).select(*RAW_COLUMNS), results_path or scratch_path(spark, "growth-results"),
+                                state_path or scratch_path(spark, "growth-state"), dt.datetime.now(dt.timezone.utc))
+    return figures.select("batch_id", "column_name", "row_count", "null_like_count", "distinct_count", "status")
+
+
 def approx_distinct_per_column(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct values of every raw column, in one pass."""
     return sketches.approx_distinct(raw(spark, tables_dir).select(*RAW_COLUMNS))
@@ -242,6 +252,14 @@ def _profile_sql() -> str:
 # 'yyyy-MM-dd HH:mm:ss[.fraction]' for stamps.
 PROFILE_SQL = _profile_sql()
 
+# The profile of all rows up to and with each batch, by joining each batch with those before it.
+GROWTH_SQL = "\nUNION ALL\n".join(f"""
+SELECT o.batch_id, '{c}' AS column_name, count(*)::BIGINT AS row_count, count_if({_NULL_LIKE.format(c=f"CAST(r.{c} AS VARCHAR)")})::BIGINT AS null_like_count,
+       count(DISTINCT r.{c})::BIGINT AS distinct_count, CASE WHEN null_like_count = 0 THEN 'PASS' ELSE 'FAIL' END AS status
+FROM (SELECT batch_id, row_number() OVER (ORDER BY min(start_date), batch_id) AS place FROM contact_raw GROUP BY batch_id) o
+JOIN (SELECT batch_id, row_number() OVER (ORDER BY min(start_date), batch_id) AS place FROM contact_raw GROUP BY batch_id) e ON e.place <= o.place
+JOIN contact_raw r ON r.batch_id = e.batch_id GROUP BY o.batch_id""" for c in RAW_COLUMNS)
+
 BRONZE_AT_SQL_TEXT = "TIMESTAMPTZ '2026-04-23 06:00:00+00'"
 
 PROMOTED_BRONZE_SQL = f"""

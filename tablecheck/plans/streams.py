@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tablecheck.plans.tables import table
 from tablecheck.session import scratch_path
-from tablecheck.streaming.landing import line_stream, new_identifiers, quality_counts, run_to_table
+from tablecheck.streaming.landing import line_stream, new_identifiers, quality_counts, repeated_deliveries, run_to_table
 
 
 def _lines_glob(tables_dir: str) -> str:
@@ -32,6 +32,12 @@ def stream_new_contacts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run_to_table(result, out, f"{out}_checkpoint")
 
 
+def stream_repeated_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Contacts delivered more than once on a landing day, and whether the deliveries agree."""
+    out = scratch_path(spark, "repeated-deliveries")
+    return repeated_deliveries(line_stream(spark, _lines_glob(tables_dir)), out, f"{out}_checkpoint")
+
+
 _DATA_LINES_CTE = """
 WITH d AS (
   SELECT strptime(regexp_extract(file_name, '(\\d{8})', 1), '%Y%m%d')::DATE AS landing_day, line,
@@ -60,3 +66,10 @@ FROM e WHERE ident <> '' AND ident <> '000000000'
   AND ident NOT IN (SELECT Identifier FROM contact_raw WHERE Identifier IS NOT NULL)
 GROUP BY ident
 """
+
+REPEATED_DELIVERIES_SQL = _DATA_LINES_CTE + """
+SELECT landing_day, nullif(ident, '') AS Identifier, count(*)::BIGINT AS occurrences, count(DISTINCT line) = 1 AS identical
+FROM (SELECT d.landing_day, d.line, CASE WHEN length(raw) >= 2 AND starts_with(raw, '"') AND ends_with(raw, '"')
+             THEN replace(substr(raw, 2, length(raw) - 2), '""', '"') ELSE raw END AS ident FROM d)
+GROUP BY ALL HAVING count(*) > 1
+"""

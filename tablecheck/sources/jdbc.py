@@ -145,7 +145,7 @@ def write_table(df: DataFrame, profile: ConnectionProfile, table: str, mode: str
 
 
 @contextmanager
-def _transaction(spark: SparkSession, profile: ConnectionProfile) -> Iterator:
+def transaction(spark: SparkSession, profile: ConnectionProfile) -> Iterator:
     """A database connection whose changes are committed together at the end, or not at all."""
     jvm, new_array = spark._jvm, spark.sparkContext._gateway.new_array
     settings = jvm.java.util.Properties()
@@ -166,7 +166,7 @@ def _transaction(spark: SparkSession, profile: ConnectionProfile) -> Iterator:
         connection.close()
 
 
-def _update(connection, sql: str, *values: str) -> int:
+def execute(connection, sql: str, *values: str) -> int:
     """Run one statement with text parameters; the number of rows it changed."""
     statement = connection.prepareStatement(sql)
     for place, value in enumerate(values, 1):
@@ -176,12 +176,21 @@ def _update(connection, sql: str, *values: str) -> int:
     return changed
 
 
-def _move_staged(connection, df: DataFrame, staged: str, table: str) -> None:
+def execute_unless_there(spark: SparkSession, profile: ConnectionProfile, create: str) -> None:
+    """Run a CREATE FUNCTION statement; a function of that name that exists already stays."""
+    name = re.search(r"(?i)CREATE FUNCTION (\w+)", create)[1]
+    with transaction(spark, profile) as connection:
+        if not connection.getMetaData().getFunctions(None, None, name).next():
+            execute(connection, create)
+
+
+def move_staged(connection, df: DataFrame, staged: str, table: str) -> None:
+    """Insert the rows of a staging table into ``table``, inside the database."""
     columns = ", ".join('"{}"'.format(name.replace('"', '""')) for name in df.columns)
-    _update(connection, f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {staged}")
+    execute(connection, f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {staged}")
 
 
-def _stage(df: DataFrame, profile: ConnectionProfile, table: str) -> str:
+def stage(df: DataFrame, profile: ConnectionProfile, table: str) -> str:
     """Write ``df`` to a table beside ``table``, which is created if missing."""
     staged = f"{table}_STAGED"
     write_table(df, profile, staged, "overwrite")
@@ -200,22 +209,22 @@ def append_batch(df: DataFrame, profile: ConnectionProfile, table: str, batch: s
     loaded = _reader(spark, profile, 1000).option("dbtable", log).load()
     if batch in {row.batch for row in loaded.collect()}:
         return False
-    staged = _stage(df, profile, table)
-    with _transaction(spark, profile) as connection:
-        _move_staged(connection, df, staged, table)
-        _update(connection, f'INSERT INTO {log} ("batch") VALUES (?)', batch)
-        _update(connection, f"DROP TABLE {staged}")
+    staged = stage(df, profile, table)
+    with transaction(spark, profile) as connection:
+        move_staged(connection, df, staged, table)
+        execute(connection, f'INSERT INTO {log} ("batch") VALUES (?)', batch)
+        execute(connection, f"DROP TABLE {staged}")
     return True
 
 
 def _replace(df: DataFrame, profile: ConnectionProfile, table: str, where: str = "") -> None:
     if _reads_table(df, table):
         raise ValueError(f"refusing to overwrite table {table}: the written data reads from it")
-    staged = _stage(df, profile, table)
-    with _transaction(df.sparkSession, profile) as connection:
-        _update(connection, f"DELETE FROM {table}{where}")
-        _move_staged(connection, df, staged, table)
-        _update(connection, f"DROP TABLE {staged}")
+    staged = stage(df, profile, table)
+    with transaction(df.sparkSession, profile) as connection:
+        execute(connection, f"DELETE FROM {table}{where}")
+        move_staged(connection, df, staged, table)
+        execute(connection, f"DROP TABLE {staged}")
 
 
 def replace_batch(df: DataFrame, profile: ConnectionProfile, table: str, column: str, batch: int) -> None:

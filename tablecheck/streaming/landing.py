@@ -10,6 +10,7 @@
   null-like identifiers and placeholder identifiers over a stream of lines.
 * :func:`new_identifiers` finds identifiers in the line stream that the raw
   layer has never seen, with a stream-static anti join.
+* :func:`repeated_deliveries` finds identifiers that come more than once on a landing day.
 """
 
 from __future__ import annotations
@@ -76,7 +77,7 @@ def start_landing_to_raw(
 
 def data_lines(lines: DataFrame) -> DataFrame:
     """Landing lines that carry data (not a file's first line, not empty), with
-    landing_day, field_count and the unquoted first field as ``identifier``."""
+    landing_day, field_count, the unquoted first field as ``identifier`` and the whole line."""
     body = lines.where((F.col("line_no") != 1) & (F.col("line") != ""))
     raw_first = F.regexp_extract(F.col("line"), f"^({_QUOTED}|[^,]*)", 1)
     staged = body.withColumn("__raw", raw_first)
@@ -88,6 +89,7 @@ def data_lines(lines: DataFrame) -> DataFrame:
         landing_day_of(F.col("file_name")).alias("landing_day"),
         F.when(quoted, inner).otherwise(F.col("__raw")).alias("identifier"),
         field_count.alias("field_count"),
+        "line",
     )
 
 
@@ -134,3 +136,42 @@ def run_to_table(result: DataFrame, output_path: str, checkpoint: str) -> DataFr
              .foreachBatch(replace).trigger(availableNow=True).start())
     query.awaitTermination()
     return result.sparkSession.read.parquet(output_path)
+
+
+def deliveries(lines: DataFrame, days_open: int = 7) -> DataFrame:
+    """Per landing day and identifier: the data lines that hold it, and whether they are all the same text.
+
+    An empty identifier is NULL.  Over a stream, a day's counts are dropped from the state once
+    lines of a day more than ``days_open`` later have arrived; lines that come even later don't count.
+    """
+    rows = data_lines(lines).withColumns({"day": F.col("landing_day").cast("timestamp"), "Identifier": F.nullif("identifier", F.lit(""))})
+    counted = rows.withWatermark("day", f"{days_open} days").groupBy("day", "Identifier").agg(
+        F.count("*").alias("occurrences"), F.min("line").alias("first_text"), F.max("line").alias("last_text"))
+    return counted.select(F.col("day").cast("date").alias("landing_day"), "Identifier", "occurrences",
+                          (F.col("first_text") == F.col("last_text")).alias("identical"))
+
+
+def repeated_deliveries(lines: DataFrame, output_path: str, checkpoint: str, days_open: int = 7) -> DataFrame:
+    """Identifiers delivered more than once on a landing day, over all lines that the stream has now.
+
+    Each portion of the stream writes only the counts that it changed, under its own number, so a
+    portion that is repeated after a restart replaces itself.  The state is kept in RocksDB, on
+    the executors' disks and in ``checkpoint``.
+    """
+    spark = lines.sparkSession
+
+    def write(portion: DataFrame, number: int) -> None:
+        portion.write.mode("overwrite").parquet(f"{output_path}/portion={number}")
+
+    provider = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(provider)
+    spark.conf.set(provider, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        query = (deliveries(lines, days_open).writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+                 .foreachBatch(write).trigger(availableNow=True).start())
+        query.awaitTermination()
+    finally:
+        spark.conf.set(provider, before)
+    written = spark.read.schema("landing_day date, Identifier string, occurrences bigint, identical boolean, portion long").parquet(output_path)
+    last = written.groupBy("landing_day", "Identifier").agg(F.max_by(F.struct("occurrences", "identical"), "portion").alias("last"))
+    return last.select("landing_day", "Identifier", "last.*").where("occurrences > 1")

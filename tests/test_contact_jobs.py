@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from tablecheck.plans import addresses, results
+from tablecheck.plans import addresses, results, streams
 from tablecheck.plans import contacts as C
 from tests.oracle import assert_same_bag, sql_rows
 
@@ -23,6 +23,8 @@ CASES = [
     (C.check_uniqueness_latest_emails, C.SHARED_EMAILS_SQL),
     (C.build_contact_history, C.CONTACT_HISTORY_SQL),
     (C.remove_repeated_loads, C.WITHOUT_REPEATED_LOADS_SQL),
+    (C.check_growing_raw, C.GROWTH_SQL),
+    (streams.stream_repeated_deliveries, streams.REPEATED_DELIVERIES_SQL),
     (addresses.check_contact_postal_codes, addresses.WRONG_POSTAL_CODES_SQL),
     (results.results_status_changes, results.STATUS_CHANGES_SQL),
 ]

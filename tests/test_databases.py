@@ -44,23 +44,23 @@ def test_batch_is_appended_once(spark, profile):
     assert rows_of(spark, profile) == bag([*ROWS, tuple(df.first())])
 
 
-@pytest.mark.parametrize("step", ["_stage", "_move_staged", "commit"])
+@pytest.mark.parametrize("step", ["stage", "move_staged", "commit"])
 def test_stopped_writes_leave_the_old_rows_and_can_run_again(spark, profile, monkeypatch, step):
     old, new = spark.createDataFrame(ROWS, SCHEMA), spark.createDataFrame([(7, "new", None)], SCHEMA)
     jdbc.append_batch(old, profile, "T", "first")
-    real = {name: getattr(jdbc, name) for name in ("_stage", "_move_staged", "_update")}
+    real = {name: getattr(jdbc, name) for name in ("stage", "move_staged", "execute")}
 
     def stop(*args):
         if step != "commit":
             real[step](*args)
         elif not args[1].startswith("DROP"):
-            return real["_update"](*args)
+            return real["execute"](*args)
         raise KeyboardInterrupt
 
     for write in (lambda: jdbc.append_batch(new, profile, "T", "second"), lambda: jdbc.replace_table(new, profile, "T")):
         before = rows_of(spark, profile)
         with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
-            patch.setattr(jdbc, "_update" if step == "commit" else step, stop)
+            patch.setattr(jdbc, "execute" if step == "commit" else step, stop)
             write()
         assert rows_of(spark, profile) == before
         write()
