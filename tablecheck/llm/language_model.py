@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from tablecheck.llm import attention
 from tablecheck.llm.labelled import fold, sample_texts
-from tablecheck.llm.packing import load_encoder
+from tablecheck.llm.packing import BLANK, LONG_BLANK, load_encoder
 from tablecheck.llm.simhash import LOWER
 from tablecheck.llm.storage import stored
 
@@ -83,6 +83,9 @@ class Speller:
 
     def spell(self, words: list[bytes]) -> np.ndarray:
         text = "".join(" " + word.decode("utf-8", "replace") for word in words)
+        if len(text) >= LONG_BLANK and BLANK.search(text):  # more than the encoder can split at once
+            parts = [text[at: at + LONG_BLANK] for at in range(0, len(text), LONG_BLANK)]
+            return np.array([k for ids in self.encoder.encode_ordinary_batch(parts, num_threads=1) for k in ids], dtype=np.int64)
         return np.array(self.encoder.encode_ordinary(text), dtype=np.int64)
 
     def starts(self, ids: np.ndarray, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:

@@ -151,6 +151,13 @@ def test_language_scores_of_odd_rows(documents, tokenizer):
     assert all(np.isfinite(r.score) and r.score < 0 for r in rows)
 
 
+def test_words_with_very_long_blanks_are_spelt(tokenizer):
+    speller, words = language_model.Speller(tokenizer), ["one", "two" + "\u00a0" * 1_200_000 + "three", "four"]
+    words = [word.encode() for word in words]
+    ids, starts = speller.starts(speller.spell(words), words)
+    assert len(starts) == 3 and speller.encoder.decode(ids.tolist()).encode() == b" " + b" ".join(words)
+
+
 def test_every_word_has_its_share_of_the_corpus(documents, tokenizer, monkeypatch):
     monkeypatch.setattr(language_model, "SAMPLE_TEXTS", 1)
     rows = language_model.score_texts(documents([f"w{n % 40}qzxv" * 3 for n in range(400)]), tokenizer).collect()
