@@ -11,11 +11,14 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from tablecheck.functions.nulls import is_null_like
 from tablecheck.operators import history, quality, sketches
 from tablecheck.operators.compare import column_pair_status
+from tablecheck.operators.identities import resolve_identities
 from tablecheck.plans.growth import check_new_batches
 from tablecheck.plans.layers import VersionedSink, publish, read_sink
 from tablecheck.plans.tables import table
@@ -121,6 +124,19 @@ def profile_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.profile_columns(raw(spark, tables_dir).select(*RAW_COLUMNS))
 
 
+def person_trait() -> Column:
+    """Phone, surname and given name together; NULL unless all are known."""
+    names = [F.col("Surname"), F.col("given_name")]
+    known = F.col("Phone").isNotNull() & ~is_null_like(names[0], T.StringType()) & ~is_null_like(names[1], T.StringType())
+    return F.when(known, F.struct("Phone", *names))
+
+
+def resolve_contact_identities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which raw rows belong to the same person?  Each gets the person's smallest identifier."""
+    contacts = raw(spark, tables_dir).select(*RAW_COLUMNS)
+    return resolve_identities(contacts, F.nullif("Identifier", F.lit(PLACEHOLDER_ID)), person_trait(), "person_identifier")
+
+
 def check_growing_raw(spark: SparkSession, tables_dir: str, results_path: str | None = None, state_path: str | None = None) -> DataFrame:
     """How good was the raw layer after each batch?  Batches checked before aren't read again."""
     figures = check_new_batches(raw(spark, tables_dir).select(*RAW_COLUMNS), results_path or scratch_path(spark, "growth-results"),

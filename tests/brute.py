@@ -58,3 +58,24 @@ def strict_counts(source: list[tuple], target: list[tuple], ncols: int) -> tuple
             if b[0] is None or b[0] not in skeys:
                 fails[c] += 1
     return fails, diff
+
+
+def smallest_identifiers(rows) -> list[tuple]:
+    """(identifier, trait, smallest identifier of the entity) for each row, by joining sets."""
+    parent = {}
+
+    def top(node):
+        while parent.setdefault(node, node) != node:
+            node = parent[node]
+        return node
+
+    for identifier, trait in rows:
+        if identifier is not None and trait is not None:
+            parent[top(("trait", trait))] = top(("id", identifier))
+    least = {}
+    for identifier, _ in rows:
+        if identifier is not None:
+            root = top(("id", identifier))
+            least[root] = min(least.get(root, identifier), identifier)
+    node = lambda identifier, trait: ("id", identifier) if identifier is not None else ("trait", trait)
+    return [(identifier, trait, least.get(top(node(identifier, trait)))) for identifier, trait in rows]

@@ -13,6 +13,7 @@ import duckdb
 TABLES = [
     "employee_source", "employee_target", "contact_raw", "contact_csv_line", "postal_json_line",
     "people_json_doc", "person_nested", "user_account", "suite_result",
+    "customer", "supplier", "part", "orders", "lineitem", "nation", "region",
 ]
 
 
