@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import gzip
 import os
 from decimal import Decimal
 
@@ -90,6 +91,19 @@ def test_json_documents_declared_and_inferred(spark, scratch):
     assert inferred.rows.schema.simpleString() == "struct<people:array<struct<age:bigint,number:string>>>"
 
 
+def test_json_documents_are_opened_once(spark, scratch):
+    os.makedirs(f"{scratch}/d")
+    with open(f"{scratch}/d/1.json", "w") as fh:
+        fh.write('{"a": 1}')
+    with gzip.open(f"{scratch}/d/2.json.gz", "wt") as fh:
+        fh.write('{"a": 2}')
+    parsed = read_json_documents(spark, f"{scratch}/d")
+    with open(f"{scratch}/d/1.json", "w") as fh:
+        fh.write('{"a": 3')  # made-up damage that comes after the read
+    assert sorted(r.a for r in parsed.rows.collect()) == [1, 2]
+    assert parsed.quarantine.count() == 0
+
+
 def test_avro_round_trip(spark, scratch):
     df = spark.createDataFrame([(1, "a", None), (2, "", 2.5)], "id bigint, s string, x double")
     files.write_avro(df, f"{scratch}/avro")
