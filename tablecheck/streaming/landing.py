@@ -31,13 +31,15 @@ CONTACT_FIELD_COUNT = len(CONTACT_COLUMNS)
 _QUOTED = r'"[^"]*(?:""[^"]*)*"'
 
 
-def landing_file_stream(spark: SparkSession, landing_glob: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def landing_file_stream(spark: SparkSession, landing_glob: str, max_files_per_trigger: int | None = None,
+                        max_bytes_per_trigger: int | None = None) -> DataFrame:
     """Streaming rows of landing CSV files, parsed like the batch landing reader, with landing_day.
 
     Two sources read the files: one for rows of data, one for lines of white space, which
     the first leaves out.  Each keeps its own record of files in the checkpoint.
     """
-    limit = {"maxFilesPerTrigger": max_files_per_trigger} if max_files_per_trigger else {}
+    limits = {"maxFilesPerTrigger": max_files_per_trigger, "maxBytesPerTrigger": max_bytes_per_trigger}
+    limit = {name: value for name, value in limits.items() if value}
     day = landing_day_of(F.col("_metadata.file_path"))
     rows = spark.readStream.schema(CONTACT_SCHEMA).options(**csv_options(), header=True, **limit).csv(landing_glob)
     lines = spark.readStream.options(**limit).text(landing_glob)
@@ -53,18 +55,20 @@ def start_landing_to_raw(
     day_batches: dict[dt.date, tuple[int, dt.datetime]],
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
+    max_bytes_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Start the stream that appends landing files to the raw layer (Parquet, by batch_id).
 
     ``day_batches`` maps each landing day to its batch id and load time; a
     file of an unmapped day stops the stream with an error rather than
-    loading rows without a batch.
+    loading rows without a batch.  A micro-batch has a fixed cost, so where days hold many
+    small files, bound it by ``max_bytes_per_trigger`` and not by files.
     """
     entries = []
     for day, (batch_id, load_time) in sorted(day_batches.items()):
         entries += [F.lit(day).cast("date"), F.struct(F.lit(batch_id).cast("int").alias("b"), F.lit(load_time).cast("timestamp").alias("t"))]
     mapping = F.create_map(*entries)
-    stream = landing_file_stream(spark, landing_glob, max_files_per_trigger)
+    stream = landing_file_stream(spark, landing_glob, max_files_per_trigger, max_bytes_per_trigger)
     stamp = mapping[F.col("landing_day")]
     checked = F.when(stamp.isNull(), F.raise_error(F.concat(F.lit("no batch id for landing day "), F.col("landing_day").cast("string")))).otherwise(stamp)
     stamped = stream.withColumn("__s", checked).select(

@@ -214,3 +214,15 @@ def test_landing_stream_is_exactly_once_across_restart(spark, scratch):
     start_landing_to_raw(spark, f"{landing}/*/*.csv", raw, ckpt, batches).awaitTermination()
     got = sorted((r.Identifier, r.batch_id) for r in spark.read.parquet(raw).collect())
     assert got == [("   ", 11), ("000000001", 11), ("000000002", 11), ("000000003", 12)]
+
+
+def test_small_files_share_a_micro_batch(spark, scratch):
+    os.makedirs(f"{scratch}/landing/20260419")
+    for n in range(5):
+        with open(f"{scratch}/landing/20260419/{n}.csv", "w") as fh:
+            fh.write(f"Identifier\nid{n}\n")
+    batches = {dt.date(2026, 4, 19): (1, dt.datetime(2026, 4, 19, tzinfo=dt.timezone.utc))}
+    start_landing_to_raw(spark, f"{scratch}/landing/*/*.csv", f"{scratch}/raw", f"{scratch}/ckpt", batches,
+                         max_bytes_per_trigger=1 << 20).awaitTermination()
+    assert sorted(r.Identifier for r in spark.read.parquet(f"{scratch}/raw").collect()) == [f"id{n}" for n in range(5)]
+    assert [name for name in os.listdir(f"{scratch}/ckpt/commits") if name.isdigit()] == ["0"]
