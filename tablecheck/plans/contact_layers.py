@@ -1,8 +1,9 @@
 """Layer jobs over the raw contact table: fan-out, promotion, gating, upserts.
 
 Each job writes under fresh folders derived from the session's checkpoint
-directory; the database sink is an embedded Derby database unless a
-connection profile is given.
+directory.  Layers have a copy in a second sink: a table of the given database,
+or else files in another folder, as every executor can reach those.  The fan-out
+always writes to a database, which is an embedded one unless a profile is given.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from tablecheck.operators import quality
 from tablecheck.operators.compare import status_of
 from tablecheck.operators.history import latest_versions, stamp_batch
 from tablecheck.plans.contacts import DEFAULT_BATCH, PLACEHOLDER_ID, RAW_COLUMNS, raw
-from tablecheck.plans.layers import FileSink, JdbcSink, VersionedSink, fan_out, merge_latest, promote, read_sink
+from tablecheck.plans.layers import FileSink, JdbcSink, Sink, VersionedSink, fan_out, merge_latest, promote, read_sink
 from tablecheck.plans.suite import SuiteSpec, run_checks, store_results
 from tablecheck.session import local_path, scratch_path
 from tablecheck.sources.jdbc import ConnectionProfile, embedded_derby_profile
@@ -32,6 +33,13 @@ def _database(spark: SparkSession, profile: ConnectionProfile | None) -> Connect
     return embedded_derby_profile("layers", local_path(scratch_path(spark, "layers-db")))
 
 
+def _copy_sink(spark: SparkSession, profile: ConnectionProfile | None, layer: str) -> Sink:
+    """The second sink of a layer."""
+    if profile is not None:
+        return JdbcSink(profile, f"CONTACT_{layer.upper()}", partition_column="Phone")
+    return VersionedSink(scratch_path(spark, f"{layer}-copy"), name="copy")
+
+
 def write_fanout(spark: SparkSession, tables_dir: str, batch_id: int = DEFAULT_BATCH,
                  load_time: dt.datetime = FANOUT_AT, profile: ConnectionProfile | None = None) -> DataFrame:
     """Write one stamped batch to a Parquet folder and a database table; report both sinks."""
@@ -40,8 +48,8 @@ def write_fanout(spark: SparkSession, tables_dir: str, batch_id: int = DEFAULT_B
     return fan_out(batch, sinks, "overwrite")
 
 
-def bronze_sinks(spark: SparkSession, profile: ConnectionProfile | None = None) -> list:
-    return [VersionedSink(scratch_path(spark, "bronze")), JdbcSink(_database(spark, profile), "CONTACT_BRONZE", partition_column="Phone")]
+def bronze_sinks(spark: SparkSession, profile: ConnectionProfile | None = None) -> list[Sink]:
+    return [VersionedSink(scratch_path(spark, "bronze")), _copy_sink(spark, profile, "bronze")]
 
 
 def promote_contacts_bronze(spark: SparkSession, tables_dir: str, batch_id: int = DEFAULT_BATCH,
