@@ -64,9 +64,8 @@ def promote_contacts_silver(spark: SparkSession, tables_dir: str, batch_id: int
                             bronze_at: dt.datetime = BRONZE_AT, silver_at: dt.datetime = SILVER_AT,
                             profile: ConnectionProfile | None = None) -> DataFrame:
     """Promote batch ``batch_id`` to bronze, then bronze to silver; return silver read back."""
-    database = _database(spark, profile)
-    bronze = promote_contacts_bronze(spark, tables_dir, batch_id, bronze_at, database)
-    sinks = [VersionedSink(scratch_path(spark, "silver")), JdbcSink(database, "CONTACT_SILVER", partition_column="Phone")]
+    bronze = promote_contacts_bronze(spark, tables_dir, batch_id, bronze_at, profile)
+    sinks = [VersionedSink(scratch_path(spark, "silver")), _copy_sink(spark, profile, "silver")]
     promote(bronze, batch_id, silver_at, sinks)
     return read_sink(spark, sinks[0])
 

@@ -39,3 +39,8 @@ def test_bronze_is_copied_to_a_given_database(spark, tables):
     profile = jdbc.embedded_derby_profile("layers", f"{tables}/db")
     contact_layers.promote_contacts_bronze(spark, tables, 1, profile=profile)
     assert jdbc.read_table(spark, profile, "CONTACT_BRONZE").count() == 3
+
+
+def test_silver_is_copied_without_a_database(spark, tables, copies):
+    silver = contact_layers.promote_contacts_silver(spark, tables, 1)
+    assert silver.count() == 3 and silver.exceptAll(read_sink(spark, copies[1])).isEmpty()
