@@ -44,3 +44,8 @@ def test_bronze_is_copied_to_a_given_database(spark, tables):
 def test_silver_is_copied_without_a_database(spark, tables, copies):
     silver = contact_layers.promote_contacts_silver(spark, tables, 1)
     assert silver.count() == 3 and silver.exceptAll(read_sink(spark, copies[1])).isEmpty()
+
+
+def test_gate_promotes_without_a_database(spark, tables, copies):
+    assert {row.status for row in contact_layers.gated_promotion(spark, tables, 2).collect()} == {"PASS"}
+    assert [row.Identifier for row in read_sink(spark, copies[0]).collect()] == ["b"]
