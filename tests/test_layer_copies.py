@@ -49,3 +49,7 @@ def test_silver_is_copied_without_a_database(spark, tables, copies):
 def test_gate_promotes_without_a_database(spark, tables, copies):
     assert {row.status for row in contact_layers.gated_promotion(spark, tables, 2).collect()} == {"PASS"}
     assert [row.Identifier for row in read_sink(spark, copies[0]).collect()] == ["b"]
+
+
+def test_promoted_batch_is_reconciled_without_a_database(spark, tables, copies):
+    assert {row.failed_count for row in contact_layers.reconcile_promoted_batch(spark, tables, 1).collect()} == {0}
