@@ -1,7 +1,8 @@
 """Layer jobs over the raw contact table: fan-out, promotion, gating, upserts.
 
 Each job writes under fresh folders derived from the session's checkpoint
-directory.  Layers have a copy in a second sink: a table of the given database,
+directory.  Jobs on one batch take :func:`~tablecheck.plans.contacts.default_batch`
+unless they are given another.  Layers have a copy in a second sink: a table of the given database,
 or else files in another folder, as every executor can reach those.  The fan-out
 always writes to a database, which is an embedded one unless a profile is given.
 """
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from tablecheck.operators import quality
 from tablecheck.operators.compare import status_of
 from tablecheck.operators.history import latest_versions, stamp_batch
-from tablecheck.plans.contacts import DEFAULT_BATCH, PLACEHOLDER_ID, RAW_COLUMNS, raw
+from tablecheck.plans.contacts import PLACEHOLDER_ID, RAW_COLUMNS, default_batch, raw
 from tablecheck.plans.layers import FileSink, JdbcSink, Sink, VersionedSink, fan_out, merge_latest, promote, read_sink
 from tablecheck.plans.suite import SuiteSpec, run_checks, store_results
 from tablecheck.session import local_path, scratch_path
@@ -40,10 +41,12 @@ def _copy_sink(spark: SparkSession, profile: ConnectionProfile | None, layer: st
     return VersionedSink(scratch_path(spark, f"{layer}-copy"), name="copy")
 
 
-def write_fanout(spark: SparkSession, tables_dir: str, batch_id: int = DEFAULT_BATCH,
+def write_fanout(spark: SparkSession, tables_dir: str, batch_id: int | None = None,
                  load_time: dt.datetime = FANOUT_AT, profile: ConnectionProfile | None = None) -> DataFrame:
     """Write one stamped batch to a Parquet folder and a database table; report both sinks."""
-    batch = stamp_batch(raw(spark, tables_dir).where(F.col("batch_id") == batch_id), batch_id, load_time).select(*RAW_COLUMNS)
+    contacts = raw(spark, tables_dir)
+    batch_id = default_batch(contacts) if batch_id is None else batch_id
+    batch = stamp_batch(contacts.where(F.col("batch_id") == F.lit(batch_id)), batch_id, load_time).select(*RAW_COLUMNS)
     sinks = [FileSink(scratch_path(spark, "fanout")), JdbcSink(_database(spark, profile), "CONTACT_BATCH", partition_column="Phone")]
     return fan_out(batch, sinks, "overwrite")
 
@@ -52,36 +55,39 @@ def bronze_sinks(spark: SparkSession, profile: ConnectionProfile | None = None)
     return [VersionedSink(scratch_path(spark, "bronze")), _copy_sink(spark, profile, "bronze")]
 
 
-def promote_contacts_bronze(spark: SparkSession, tables_dir: str, batch_id: int = DEFAULT_BATCH,
+def promote_contacts_bronze(spark: SparkSession, tables_dir: str, batch_id: int | None = None,
                             promoted_at: dt.datetime = BRONZE_AT, profile: ConnectionProfile | None = None) -> DataFrame:
     """Replace bronze with raw batch ``batch_id``, both stamps reset; return bronze read back."""
-    sinks = bronze_sinks(spark, profile)
-    promote(raw(spark, tables_dir).select(*RAW_COLUMNS), batch_id, promoted_at, sinks)
+    contacts, sinks = raw(spark, tables_dir).select(*RAW_COLUMNS), bronze_sinks(spark, profile)
+    promote(contacts, default_batch(contacts) if batch_id is None else batch_id, promoted_at, sinks)
     return read_sink(spark, sinks[0])
 
 
-def promote_contacts_silver(spark: SparkSession, tables_dir: str, batch_id: int = DEFAULT_BATCH,
+def promote_contacts_silver(spark: SparkSession, tables_dir: str, batch_id: int | None = None,
                             bronze_at: dt.datetime = BRONZE_AT, silver_at: dt.datetime = SILVER_AT,
                             profile: ConnectionProfile | None = None) -> DataFrame:
     """Promote batch ``batch_id`` to bronze, then bronze to silver; return silver read back."""
+    batch_id = default_batch(raw(spark, tables_dir)) if batch_id is None else batch_id
     bronze = promote_contacts_bronze(spark, tables_dir, batch_id, bronze_at, profile)
     sinks = [VersionedSink(scratch_path(spark, "silver")), _copy_sink(spark, profile, "silver")]
     promote(bronze, batch_id, silver_at, sinks)
     return read_sink(spark, sinks[0])
 
 
-def reconcile_promoted_batch(spark: SparkSession, tables_dir: str, batch_id: int = DEFAULT_BATCH) -> DataFrame:
+def reconcile_promoted_batch(spark: SparkSession, tables_dir: str, batch_id: int | None = None) -> DataFrame:
     """Reconcile silver against its batch in raw, ignoring the reset stamps."""
+    contacts = raw(spark, tables_dir)
+    batch_id = default_batch(contacts) if batch_id is None else batch_id
     silver = promote_contacts_silver(spark, tables_dir, batch_id)
     contact_cols = [c for c in RAW_COLUMNS if c not in ("start_date", "update_date")]
-    source = raw(spark, tables_dir).where(F.col("batch_id") == batch_id).select(*contact_cols)
+    source = contacts.where(F.col("batch_id") == F.lit(batch_id)).select(*contact_cols)
     target = silver.select(*contact_cols)
     spec = SuiteSpec("promoted_batch", ["Identifier"], checks=("count", "only_in_source", "only_in_target", "compare"))
     summary, _ = run_checks(source, target, spec)
     return summary.select("check_name", "column_name", "status", "failed_count")
 
 
-def gated_promotion(spark: SparkSession, tables_dir: str, batch_id: int = DEFAULT_BATCH,
+def gated_promotion(spark: SparkSession, tables_dir: str, batch_id: int | None = None,
                     promoted_at: dt.datetime = BRONZE_AT, results_path: str | None = None,
                     profile: ConnectionProfile | None = None) -> DataFrame:
     """Check one raw batch and promote it to bronze only when every check passes.
@@ -89,7 +95,9 @@ def gated_promotion(spark: SparkSession, tables_dir: str, batch_id: int = DEFAUL
     Checks: null-like Identifier rows, and whole rows occurring more than once.
     The verdicts are stored in the results table before any promotion.
     """
-    batch = raw(spark, tables_dir).where(F.col("batch_id") == batch_id).select(*RAW_COLUMNS)
+    contacts = raw(spark, tables_dir).select(*RAW_COLUMNS)
+    batch_id = default_batch(contacts) if batch_id is None else batch_id
+    batch = contacts.where(F.col("batch_id") == F.lit(batch_id))
     nulls = quality.null_like_counts(batch, ["Identifier"]).select(F.lit("nulls").alias("check_name"), "failed_count")
     dups = quality.duplicate_rows(batch).agg(F.count(F.lit(1)).cast("long").alias("failed_count")).select(
         F.lit("duplicates").alias("check_name"), "failed_count")
@@ -112,7 +120,7 @@ def batches_in_load_order(df: DataFrame) -> DataFrame:
     return df.groupBy("batch_id").agg(F.min("start_date").alias("first_start"))
 
 
-def upsert_contacts_silver(spark: SparkSession, tables_dir: str, cutoff_batch: int = DEFAULT_BATCH,
+def upsert_contacts_silver(spark: SparkSession, tables_dir: str, cutoff_batch: int | None = None,
                            silver_path: str | None = None, log_path: str | None = None) -> DataFrame:
     """Merge every batch loaded no later than ``cutoff_batch`` into the keyed silver table.
 
@@ -121,7 +129,8 @@ def upsert_contacts_silver(spark: SparkSession, tables_dir: str, cutoff_batch: i
     """
     contacts = raw(spark, tables_dir).select(*RAW_COLUMNS)
     order = batches_in_load_order(contacts)
-    cutoff = order.where(F.col("batch_id") == cutoff_batch).select(F.col("first_start").alias("cutoff"))
+    cutoff_batch = default_batch(contacts) if cutoff_batch is None else cutoff_batch
+    cutoff = order.where(F.col("batch_id") == F.lit(cutoff_batch)).select(F.col("first_start").alias("cutoff"))
     chosen = order.join(cutoff, how="inner", on=F.col("first_start") <= F.col("cutoff")).select("batch_id")
     batch_ids = sorted(r[0] for r in chosen.collect())
     base = silver_path or scratch_path(spark, "silver-upsert")

@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 
 from tablecheck.plans import contact_layers
-from tablecheck.plans.contacts import CONTACT_SCHEMA
+from tablecheck.plans.contacts import CONTACT_SCHEMA, default_batch, transform_filter
 from tablecheck.plans.layers import read_sink
 from tablecheck.sources import jdbc
 
@@ -53,3 +53,22 @@ def test_gate_promotes_without_a_database(spark, tables, copies):
 
 def test_promoted_batch_is_reconciled_without_a_database(spark, tables, copies):
     assert {row.failed_count for row in contact_layers.reconcile_promoted_batch(spark, tables, 1).collect()} == {0}
+
+
+def test_jobs_without_a_given_batch_take_one_that_the_table_holds(spark, scratch, copies):
+    schema, start = f"{CONTACT_SCHEMA}, batch_id int, start_date timestamp, update_date timestamp", dt.datetime(2026, 1, 1)
+    blank = [None] * (len(spark.createDataFrame([], schema).columns) - 4)
+    rows = [(f"{batch}-{n}", *blank, batch, start + dt.timedelta(day), start) for batch, day, held in ((7, 0, 5), (9, 1, 2), (5, 2, 3), (4, 3, 3), (None, 4, 9))
+            for n in range(held)]
+    spark.createDataFrame(rows, schema).write.parquet(f"{scratch}/contact_raw.parquet")
+    fullest = {"4-0", "4-1", "4-2"}
+    assert {row.Identifier for row in transform_filter(spark, scratch).collect()} == fullest
+    assert {row.Identifier for row in contact_layers.promote_contacts_silver(spark, scratch).collect()} == fullest
+    assert {row.status for row in contact_layers.gated_promotion(spark, scratch).collect()} == {"PASS"}
+    assert {row.Identifier for row in read_sink(spark, copies[-1]).collect()} == fullest
+    assert contact_layers.upsert_contacts_silver(spark, scratch).count() == 13
+
+
+def test_default_batch_of_small_layers(spark):
+    rows = spark.createDataFrame([(3, dt.datetime(2026, 1, 1))], "batch_id int, start_date timestamp")
+    assert default_batch(rows) == 3 and default_batch(rows.limit(0)) is None
