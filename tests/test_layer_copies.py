@@ -66,6 +66,7 @@ def test_jobs_without_a_given_batch_take_one_that_the_table_holds(spark, scratch
     assert {row.Identifier for row in contact_layers.promote_contacts_silver(spark, scratch).collect()} == fullest
     assert {row.status for row in contact_layers.gated_promotion(spark, scratch).collect()} == {"PASS"}
     assert {row.Identifier for row in read_sink(spark, copies[-1]).collect()} == fullest
+    assert {row.failed_count for row in contact_layers.reconcile_promoted_batch(spark, scratch).collect()} == {0}
     assert contact_layers.upsert_contacts_silver(spark, scratch).count() == 13
 
 
