compare_cells_strict: pair whole rows instead of single cells

Symptom: The list of strict cell failures shuffled some thirty times the size of its input.
Evidence: On 24 MB of input it wrote 730 MB of shuffle and read 859 MB. Every cell was a row of its own, moved with its key and column name, once to be counted and again for each of several joins; a separate pass compared the tables as bags.
Fix: Both tables are grouped once into distinct rows with their copies on each side. The bag comparison reads that stored table too, and the distinct rows are joined by key. Cells are formed only from joined rows.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1415 -> 303 s, shuffle 7.17 -> 1.47 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 0.24 GB, longest task 14 -> 8 s, peak JVM execution memory of a task 638 -> 520 MB; at 6 GB of input CPU 6822 -> 1079 s, shuffle 43.09 -> 8.86 GB, spill 13.66 -> 0.00 GB, read 2.93 -> 1.47 GB, longest task 57 -> 13 s, peak JVM execution memory of a task 1546 -> 520 MB; with hot keys, at 1 GB of input CPU 1385 -> 357 s, shuffle 7.10 -> 1.60 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.24 GB, longest task 15 -> 9 s, peak JVM execution memory of a task 638 -> 336 MB.

@@ -25,6 +25,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass, field
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -295,57 +297,68 @@ class Comparison:
         """Failing cells of strict mode: keys, column_name, source_value, target_value.
 
         One row per failing (source row, target row) pair of a key and per lone
-        row.  Both tables are read once into per-(key, column, value) tallies
-        (checkpointed, as every branch below reads them); pairs are formed
-        between distinct values of a key, with inner joins that adaptive
-        execution can split when a key is hot, and repeated values become
-        copies only at the end.  Nothing is output when the tables are equal
-        as bags.
+        row.  Both tables are read once into their distinct rows with the copies
+        of each side (stored, as the bag verdict and the pairing read them).
+        Distinct rows pair whole, by key.  Two of them differ in some column, so
+        each pair gives a failing cell, apart from those of a row with itself;
+        repeated rows become copies only at the end.  The joins are of kinds
+        that adaptive execution can split when a key is hot or NULL.  Nothing is
+        output when the tables are equal as bags.
         """
-        side = fresh_name(self.keys + self.values, "side")
-        entries = F.array(*[
-            F.struct(
-                F.lit(v).alias("column_name"),
-                comparable_text(F.col(f"`{v}`"), self._types[v]).alias("cmp"),
-                as_text(F.col(f"`{v}`"), self._types[v]).alias("shown"),
-            )
-            for v in self.values
-        ])
-        key_struct = F.struct(*[F.col(f"`{k}`") for k in self.keys]).alias(self._k)
-        cells = self.source.select(key_struct, F.lit("s").alias(side), F.inline(entries)).unionByName(
-            self.target.select(key_struct, F.lit("t").alias(side), F.inline(entries)))
-        checkpoint_root(self.source.sparkSession)
-        tallies = cells.groupBy(self._k, "column_name", "cmp", "shown").agg(
-            F.count_if(F.col(side) == "s").alias("ms"), F.count_if(F.col(side) == "t").alias("nt"),
-        ).checkpoint(eager=True)
-
-        key_has_null = F.lit(False)
-        for k in self.keys:
-            key_has_null = key_has_null | F.col(self._k).getField(k).isNull()
-        presence = tallies.groupBy(self._k, "column_name").agg(
-            ((F.sum("ms") > 0) & (F.sum("nt") > 0)).alias("both"))
-        marked = tallies.join(presence, on=[self._k, "column_name"], how="inner").withColumn(
-            "paired", F.col("both") & ~key_has_null)
-
-        lone_s = marked.where(~F.col("paired") & (F.col("ms") > 0)).select(
-            self._k, "column_name", F.col("shown").alias("source_value"), F.lit(None).cast("string").alias("target_value"),
-            F.col("ms").alias("copies"))
-        lone_t = marked.where(~F.col("paired") & (F.col("nt") > 0)).select(
-            self._k, "column_name", F.lit(None).cast("string").alias("source_value"), F.col("shown").alias("target_value"),
-            F.col("nt").alias("copies"))
-        s_side = marked.where(F.col("paired") & (F.col("ms") > 0)).select(
-            self._k, "column_name", F.col("cmp").alias("cmp_s"), F.col("shown").alias("source_value"), "ms")
-        t_side = marked.where(F.col("paired") & (F.col("nt") > 0)).select(
-            self._k, "column_name", F.col("cmp").alias("cmp_t"), F.col("shown").alias("target_value"), "nt")
-        pairs = s_side.join(t_side, on=[self._k, "column_name"], how="inner").where(
-            ~(F.col("cmp_s").isNotNull() & F.col("cmp_t").isNotNull() & (F.col("cmp_s") == F.col("cmp_t"))))
-        pairs = pairs.select(self._k, "column_name", "source_value", "target_value",
-                             (F.col("ms") * F.col("nt")).alias("copies"))
-        counted = pairs.unionByName(lone_s).unionByName(lone_t)
+        rows, texts, in_source = self._rows_of_both()
+        keys = [f"k_{i}" for i in range(len(self.keys))]
+
+        def side(tag: str, copies: Column) -> DataFrame:
+            return rows.where(copies > 0).select(
+                *[F.col(f"`{k}`").alias(name) for k, name in zip(self.keys, keys)],
+                *[F.col(f"`{texts.get(v, v)}`").alias(f"{tag}_{i}") for i, v in enumerate(self.values)],
+                copies.alias(f"{tag}_copies"), (F.col(in_source) > 0).alias("in_source"))
+
+        source = side("s", F.col(in_source)).drop("in_source")
+        target = side("t", F.col(in_source) - F.col(self._w))
+        pairs = source.join(target.drop("in_source"), on=keys, how="left")
+        # A row that the source holds too has a partner there, unless its key has a NULL part.
+        key_has_null = reduce(or_, [F.col(k).isNull() for k in keys])
+        lone = target.where(key_has_null | ~F.col("in_source")).drop("in_source").join(source, on=keys, how="left_anti")
+
+        def entry(i: int, v: str) -> Column:
+            s, t = (F.col(f"{tag}_{i}") if v in texts else self._texts(F.col(f"{tag}_{i}"), v) for tag in "st")
+            return F.struct(F.lit(v).alias("column_name"), s["shown"].alias("source_value"), t["shown"].alias("target_value"),
+                            F.coalesce(s["compared"] != t["compared"], F.lit(True)).alias("failed"))
+
+        failing = F.filter(F.array(*[entry(i, v) for i, v in enumerate(self.values)]), lambda cell: cell["failed"])
+        copies = F.coalesce("s_copies", F.lit(1)) * F.coalesce("t_copies", F.lit(1))
+        counted = pairs.unionByName(lone, allowMissingColumns=True).select(*keys, copies.alias("copies"), F.inline(failing))
         result = expand_copies(counted, "copies").select(
-            *[self._shown(F.col(self._k).getField(k), k).alias(k) for k in self.keys], "column_name", "source_value", "target_value")
+            *[self._shown(F.col(name), k).alias(k) for k, name in zip(self.keys, keys)], "column_name", "source_value", "target_value")
         return self._gate(result)
 
+    def _texts(self, col: Column, name: str) -> Column:
+        """A cell of column ``name`` as the text that strict mode compares and the text it reports."""
+        return F.struct(comparable_text(col, self._types[name]).alias("compared"), as_text(col, self._types[name]).alias("shown"))
+
+    def _rows_of_both(self) -> tuple[DataFrame, dict[str, str], str]:
+        """Distinct rows of both tables, stored: keys, values, ``weight`` and the copies in the source.
+
+        Grouping makes one value of 0.0 and -0.0, also inside nested values, while their
+        texts differ.  Such columns carry their texts along; the second result maps them to
+        these.  The third is the name of the column with the source's copies.
+        """
+        columns = self.keys + self.values
+        merged = (T.FloatType, T.DoubleType, T.StructType, T.ArrayType, T.MapType)
+        texts = {v: fresh_name(columns, "text") for v in self.values if isinstance(self._types[v], merged)}
+        in_source = fresh_name(columns, "copies")
+        with_texts = [df.select("*", *[self._texts(F.col(f"`{v}`"), v).alias(text) for v, text in texts.items()])
+                      for df in (self.source, self.target)]
+        checkpoint_root(self.source.sparkSession)
+        rows = signed_counts(*with_texts, [*columns, *texts.values()], self._w, in_source).checkpoint(eager=True)
+        if self._diff is None:
+            differing = rows.where(F.col(self._w) != 0).select(*columns, self._w)
+            if texts:
+                differing = differing.groupBy(*columns).agg(F.sum(self._w).alias(self._w)).where(F.col(self._w) != 0)
+            self._diff = differing
+        return rows, texts, in_source
+
     # -- explanations ---------------------------------------------------------
     def rekeyed_rows(self) -> DataFrame:
         """Pairs of a source-only row and a target-only row with equal values but different keys.

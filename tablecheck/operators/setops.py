@@ -20,16 +20,19 @@ from tablecheck.functions.align import fresh_name
 COPY_CHUNK = 4096
 
 
-def signed_counts(source: DataFrame, target: DataFrame, columns: Sequence[str], weight: str) -> DataFrame:
+def signed_counts(source: DataFrame, target: DataFrame, columns: Sequence[str], weight: str, in_source: str | None = None) -> DataFrame:
     """Group both tables by ``columns`` and return ``columns + [weight]``.
 
     ``weight`` is (copies in source) - (copies in target), and rows where it is
-    zero are dropped.  NULL equals NULL, as in grouping.
+    zero are dropped.  NULL equals NULL, as in grouping.  With ``in_source``,
+    all rows are kept, and that column holds their copies in the source.
     """
     cols = list(columns)
     tagged = source.select(*cols, F.lit(1).cast("long").alias(weight)).unionByName(
         target.select(*cols, F.lit(-1).cast("long").alias(weight))
     )
+    if in_source is not None:
+        return tagged.groupBy(*cols).agg(F.sum(weight).alias(weight), F.count_if(F.col(weight) > 0).alias(in_source))
     return tagged.groupBy(*cols).agg(F.sum(weight).alias(weight)).where(F.col(weight) != 0)
 
 

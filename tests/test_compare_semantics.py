@@ -131,6 +131,29 @@ def test_hot_key_pairing_across_partitions(spark):
     assert per_column(cmp.counts()) == want
 
 
+def strict_cells(source, target, keys):
+    return sorted(map(tuple, Comparison.of(source, target, keys).strict_cells().collect()), key=repr)
+
+
+def test_strict_cells_of_null_and_repeated_keys(spark):
+    schema = "a int, b string, v string, w int"
+    source = frame(spark, [(1, None, "x", 1), (1, "k", "x", 1), (1, "k", "x", 1), (2, "k", None, 5), (3, "k", "s", None)], schema)
+    target = frame(spark, [(1, None, "x", 1), (1, "k", "x", 2), (1, "k", "x", 1), (2, "k", None, 5), (4, "k", None, 6)], schema)
+    assert strict_cells(source, target, ["a", "b"]) == sorted([
+        # A key with a NULL part pairs with nothing, not even with an equal row.
+        (1, None, "v", "x", None), (1, None, "v", None, "x"), (1, None, "w", "1", None), (1, None, "w", None, "1"),
+        (1, "k", "w", "1", "2"), (1, "k", "w", "1", "2"), (2, "k", "v", None, None),
+        (3, "k", "v", "s", None), (3, "k", "w", None, None), (4, "k", "v", None, None), (4, "k", "w", None, "6")], key=repr)
+
+
+def test_strict_cells_report_negative_zero_as_it_stands(spark):
+    schema = "k int, v double, w array<double>, x int"
+    source = frame(spark, [(1, -0.0, [-0.0], 1), (2, -0.0, [0.0], 1)], schema)
+    target = frame(spark, [(1, 0.0, [0.0], 1), (2, None, [0.0], 1)], schema)
+    assert strict_cells(source, target, ["k"]) == [(1, "w", "[-0.0]", "[0.0]"), (2, "v", "-0.0", None)]
+    assert strict_cells(source.where("k = 1"), target.where("k = 1"), ["k"]) == []  # equal as bags
+
+
 keys = st.sampled_from([None, 1, 2, 3])
 texts = st.sampled_from([None, "", " a", "a", "A", "b"])
 nums = st.sampled_from([None, Decimal("1.00"), Decimal("2.50")])

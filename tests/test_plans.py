@@ -42,6 +42,13 @@ def test_comparison_joins_do_not_grow_with_columns(spark, scratch):
     assert joins[0] == joins[1]
 
 
+def test_strict_cells_move_rows_whole(spark, scratch):
+    df = wide_pair(spark, f"{scratch}/s", 12)
+    plan = plan_of(Comparison.of(df, df.where("id % 7 <> 0"), ["id"]).strict_cells())
+    assert plan.count("Exchange hashpartitioning") <= 4
+    assert not any("column_name" in line for line in plan.splitlines() if "Exchange hashpartitioning" in line)
+
+
 def test_expression_hook(spark):
     df = spark.createDataFrame([(1, "ada"), (None, "bo")], "k int, name string")
     out = df.transform(expression_hook({"name": "upper(name)", "k": "CAST(k AS BIGINT)"}, "k IS NOT NULL"))
