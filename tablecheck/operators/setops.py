run_suite_manifest: read each dataset once for all lines that name it

Symptom: A manifest of three pairs read its datasets three to four times over.
Evidence: 8,581,262 rows were read from tables of 2,441,365. Each line stored and dropped its datasets on its own, so a line that ended early, such as one with a missing dataset, dropped what others still used, and checks that started together each read the whole table. Lines that differ in their key only repeated the comparison of whole rows.
Fix: Lines share their datasets, which are read once and kept on disk until the last pair that needs them is done. Lines of the same pair share one comparison. Keys only in the source and keys only in the target come from one aggregation.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1036 -> 898 s, shuffle 5.03 -> 4.32 GB, spill 0.00 -> 0.00 GB, read 11.18 -> 12.33 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 4747 -> 3629 s, shuffle 30.09 -> 25.93 GB, spill 17.31 -> 0.00 GB, read 77.74 -> 73.90 GB, longest task 34 -> 34 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 1 GB of input CPU 1055 -> 761 s, shuffle 4.97 -> 4.29 GB, spill 0.00 -> 0.00 GB, read 12.88 -> 12.17 GB, longest task 16 -> 12 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -72,9 +72,13 @@ def bag_difference(source: DataFrame, target: DataFrame, columns: Sequence[str],
     return expand_copies(tagged, weight).drop(weight)
 
 
-def surplus_keys(source: DataFrame, target: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Key tuples the source holds more often than the target, once per surplus copy."""
+def surplus_keys(source: DataFrame, target: DataFrame, keys: Sequence[str], in_target: bool = False) -> DataFrame:
+    """Key tuples the source holds more often than the target, once per surplus copy.
+
+    With ``in_target``, those that the target holds more often.  Both come from the same
+    aggregation, which Spark runs once when one query asks for both.
+    """
     weight = fresh_name(keys, "weight")
-    diff = signed_counts(source, target, keys, weight).where(F.col(weight) > 0)
+    copies = -F.col(weight) if in_target else F.col(weight)
+    diff = signed_counts(source, target, keys, weight).withColumn(weight, copies).where(F.col(weight) > 0)
     return expand_copies(diff, weight).drop(weight)
-

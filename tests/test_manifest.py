@@ -29,6 +29,32 @@ def test_failing_lines_do_not_stop_others(spark, scratch):
     assert spark.read.parquet(f"{scratch}/results").where("run_id = 'r1'").count() == len(found)
 
 
+def test_lines_share_datasets(spark, scratch):
+    """Each dataset is loaded and read once, also when lines repeat it or another line can't be loaded."""
+    read, loads = spark.sparkContext.accumulator(0), []
+
+    def seen(number):
+        read.add(1)
+        return number
+
+    def load(name):
+        loads.append(name)
+        if name == "missing":
+            raise FileNotFoundError(name)
+        rows = {"people": [(1, "a"), (2, None), (2, "b")], "copy": [(2, "b"), (None, "a")]}[name]
+        return spark.createDataFrame(rows, "id int, name string").withColumn("seen", F.udf(seen, "int")("id"))
+
+    lines = [(1, "people", "copy", "id"), (2, "people", "missing", "id"), (3, "people", "copy", "NAME"), (4, "copy", "copy", "id")]
+    manifest = spark.createDataFrame(lines, "line int, source string, target string, key string")
+    stored = run_manifest(spark, manifest, load, f"{scratch}/results", "r1", NOW)
+    found = {(row.line, row.check_name): row.failed_count for row in stored.collect()}
+    assert sorted(loads) == ["copy", "missing", "people"] and read.value == 5
+    assert [found[line, "compare"] for line in (1, 3, 4)] == [3, 3, 0]
+    assert [found[line, "only_in_source"] for line in (1, 3, 4)] == [2, 1, 0]
+    assert [found[line, "only_in_target"] for line in (1, 3, 4)] == [1, 0, 0]
+    assert found[2, "load"] is None and len(found) == 22
+
+
 def test_empty_manifest(spark, scratch):
     manifest = spark.createDataFrame([], "line int, source string, target string, key string")
     assert run_manifest(spark, manifest, lambda name: None, f"{scratch}/results", "r1", NOW).collect() == []

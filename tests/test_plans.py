@@ -42,6 +42,14 @@ def test_comparison_joins_do_not_grow_with_columns(spark, scratch):
     assert joins[0] == joins[1]
 
 
+def test_both_key_differences_share_an_aggregation(spark, scratch):
+    df = wide_pair(spark, f"{scratch}/k", 2)
+    other = df.where("id % 7 <> 0").withColumnRenamed("id", "ID")
+    both = reconcile.keys_only_in_source(df, other, ["id"]).unionByName(reconcile.keys_only_in_target(df, other, ["id"]))
+    both.collect()
+    assert "ReusedExchange" in plan_of(both)
+
+
 def test_strict_cells_move_rows_whole(spark, scratch):
     df = wide_pair(spark, f"{scratch}/s", 12)
     plan = plan_of(Comparison.of(df, df.where("id % 7 <> 0"), ["id"]).strict_cells())
